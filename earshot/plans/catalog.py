@@ -17,6 +17,7 @@ from earshot.operators import cohort as co
 from earshot.operators.numbering import number_rows
 from earshot.operators.stats import track_labels as track_labels_op
 from earshot.plans.cohort import draw_cohort
+from earshot.plans.sql_parts import KEYED_ROWS, not_blank
 from earshot.plans.tables import history, keyed_rows
 from earshot.sources.files import read_collection, read_json_array, replace_collection as replace, write_json_array
 from earshot.storage import new_location
@@ -113,3 +114,59 @@ def cohort_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
         new_location(spark, "cohort-catalog-json"),
         new_location(spark, "cohort-catalog-store"),
     )
+
+
+# Reference SQL (DuckDB, tables as views) for the catalog jobs.
+
+_SOURCES = f"""{KEYED_ROWS},
+src AS (
+  SELECT 1 AS source_rank, '' AS order_time, * FROM keyed WHERE played_at < '2009-05-01'
+  UNION ALL
+  SELECT 2 AS source_rank, played_at AS order_time, * FROM keyed WHERE played_at >= '2009-05-01'
+),
+marked AS (
+  SELECT *, {not_blank('artist_name')} AND {not_blank('track_name')} AND {not_blank('track_key')} AS kept
+  FROM src
+)"""
+
+UNION_SOURCES_SQL = f"""
+WITH {_SOURCES}
+SELECT CAST(source_rank AS INTEGER) AS source_rank,
+       row_number() OVER (PARTITION BY source_rank ORDER BY order_time, line_no) AS pos,
+       line_no, artist_name, track_name, track_key
+FROM src
+"""
+
+DROP_BLANK_TRACKS_SQL = f"""
+WITH {_SOURCES}
+SELECT line_no, artist_name, track_name, track_key FROM marked WHERE kept
+"""
+
+BUILD_CATALOG_SQL = f"""
+WITH {_SOURCES},
+firsts AS (
+  SELECT track_key, artist_name, track_name,
+         row_number() OVER (PARTITION BY track_key ORDER BY source_rank, order_time, line_no) AS rn
+  FROM marked WHERE kept
+)
+SELECT track_key, artist_name, track_name FROM firsts WHERE rn = 1
+"""
+
+READ_CATALOG_JSON_SQL = BUILD_CATALOG_SQL
+REPLACE_COLLECTION_SQL = BUILD_CATALOG_SQL
+
+WRITE_CATALOG_JSON_SQL = f"""
+WITH catalog AS ({BUILD_CATALOG_SQL})
+SELECT row_number() OVER (ORDER BY track_key) AS pos, track_key, artist_name, track_name FROM catalog
+"""
+
+CATALOG_AUDIT_SQL = f"""
+WITH {_SOURCES}
+SELECT 'history' AS source, count(*) AS lines_read, count(*) FILTER (WHERE NOT kept) AS lines_rejected,
+       (SELECT count(DISTINCT track_key) FROM marked WHERE kept AND source_rank = 1) AS tracks_so_far
+FROM marked WHERE source_rank = 1
+UNION ALL
+SELECT 'live', count(*), count(*) FILTER (WHERE NOT kept),
+       (SELECT count(DISTINCT track_key) FROM marked WHERE kept)
+FROM marked WHERE source_rank = 2
+"""

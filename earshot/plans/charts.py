@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from earshot.operators import cohort as co
 from earshot.operators import stats as st
 from earshot.plans.cohort import draw_cohort, write_cohort_files
+from earshot.plans.sql_parts import HISTORY_ROWS
 from earshot.plans.tables import history
 from earshot.sources.files import read_collection, write_collection as write_store
 from earshot.sources.log import read_plays_tsv
@@ -79,3 +80,20 @@ def cohort_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort's history rows as the batch jobs read them (empty as NULL)."""
     rows = draw_cohort(spark, data_dir)
     return st.as_read_back(rows.filter(F.col("segment") == co.HISTORY))
+
+
+# Reference SQL (DuckDB, tables as views) for the charts with fixed output.
+
+TOP_ARTISTS_SQL = f"""
+WITH {HISTORY_ROWS},
+groups AS (SELECT lower(trim(artist_name, ' ')) AS artist_name, count(*) AS plays FROM hist GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY plays DESC, artist_name ASC NULLS FIRST) AS INTEGER) AS rank,
+       artist_name, plays
+FROM groups ORDER BY plays DESC, artist_name ASC NULLS FIRST LIMIT 10
+"""
+
+PLAYS_BY_HOUR_SQL = f"""
+WITH {HISTORY_ROWS}
+SELECT TRY_CAST(substring(played_at, 12, 2) AS INTEGER) AS hour, count(*) AS plays
+FROM hist GROUP BY 1 ORDER BY 1 NULLS FIRST
+"""

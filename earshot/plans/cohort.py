@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from earshot.operators import cohort as co
 from earshot.operators.numbering import number_rows
+from earshot.plans.sql_parts import KEYED_ROWS, LOG_ROWS
 from earshot.plans.tables import keyed_rows, log_lines, log_rows
 from earshot.sources.files import archive, write_plays_tsv as write_tsv
 from earshot.sources.log import KEYED_FIELDS, read_text_lines, tsv_line
@@ -150,3 +151,60 @@ def archive_history(
     """Store the keyed history at ``uri`` (replacing it) and count the stored rows."""
     hist = co.history_rows(keyed_rows(spark, data_dir), cutoff)
     return archive(hist, uri or new_location(spark, "archive-history"))
+
+
+# Reference SQL (DuckDB, tables as views) for the cohort jobs with fixed output.
+
+PLAYS_PER_USER_SQL = """
+SELECT split_part(line, chr(9), 1) AS user_id, count(*) AS plays
+FROM listen_log GROUP BY 1
+"""
+
+ACTIVE_USERS_SQL = """
+SELECT split_part(line, chr(9), 1) AS user_id, count(*) AS plays
+FROM listen_log GROUP BY 1 HAVING count(*) >= 1000
+"""
+
+SAMPLE_USERS_SQL = """
+WITH active AS (
+  SELECT split_part(line, chr(9), 1) AS user_id FROM listen_log GROUP BY 1 HAVING count(*) >= 1000
+)
+SELECT user_id, CAST(row_number() OVER (ORDER BY md5('42:' || user_id), user_id) AS INTEGER) AS draw_rank
+FROM active ORDER BY md5('42:' || user_id), user_id LIMIT 100
+"""
+
+RESTRICT_TO_USERS_SQL = f"""
+WITH {LOG_ROWS},
+active AS (
+  SELECT split_part(line, chr(9), 1) AS user_id FROM listen_log GROUP BY 1 HAVING count(*) >= 1000
+),
+chosen AS (SELECT user_id FROM active ORDER BY md5('42:' || user_id), user_id LIMIT 100)
+SELECT * FROM log_rows WHERE user_id IN (SELECT user_id FROM chosen)
+"""
+
+SPLIT_AT_CUTOFF_SQL = f"""
+WITH {LOG_ROWS}
+SELECT line_no, played_at,
+       CASE WHEN played_at < '2009-05-01' THEN 'history' ELSE 'live' END AS segment
+FROM log_rows
+"""
+
+ORDER_FOR_REPLAY_SQL = f"""
+WITH {KEYED_ROWS}
+SELECT row_number() OVER (ORDER BY played_at, line_no) AS replay_pos,
+       line_no, user_id, played_at, artist_name, track_name, track_key
+FROM keyed WHERE played_at >= '2009-05-01'
+"""
+
+COHORT_SUMMARY_SQL = f"""
+WITH {LOG_ROWS},
+per_user AS (SELECT split_part(line, chr(9), 1) AS user_id, count(*) AS plays FROM listen_log GROUP BY 1),
+eligible AS (SELECT user_id FROM per_user WHERE plays >= 1000),
+chosen AS (SELECT user_id FROM eligible ORDER BY md5('42:' || user_id), user_id LIMIT 100),
+mine AS (SELECT * FROM log_rows WHERE user_id IN (SELECT user_id FROM chosen))
+SELECT (SELECT count(*) FROM per_user) AS users_seen,
+       (SELECT count(*) FROM eligible) AS users_eligible,
+       least(100, (SELECT count(*) FROM eligible)) AS users_chosen,
+       (SELECT count(*) FROM mine WHERE played_at < '2009-05-01') AS history_rows,
+       (SELECT count(*) FROM mine WHERE played_at >= '2009-05-01') AS live_rows
+"""

@@ -93,3 +93,31 @@ def read_event_stream_latest(spark: SparkSession, data_dir: str, starting: str =
         "partition", "offset", "ts", "key", "value"
     )
 
+
+
+# Reference SQL (DuckDB, tables as views) for the live-side jobs with fixed output.
+
+DECODE_EVENTS_SQL = """
+WITH m AS (SELECT "partition", "offset", decode(value) AS v FROM play_messages)
+SELECT "partition", "offset",
+       CASE WHEN json_valid(v) THEN json_extract_string(v, '$.user_id') END AS user_id,
+       CASE WHEN json_valid(v) THEN json_extract_string(v, '$.played_at') END AS played_at,
+       CASE WHEN json_valid(v) THEN json_extract_string(v, '$.sent_at') END AS sent_at,
+       CASE WHEN json_valid(v) THEN json_extract_string(v, '$.artist_name') END AS artist_name,
+       CASE WHEN json_valid(v) THEN json_extract_string(v, '$.track_name') END AS track_name,
+       CASE WHEN json_valid(v) THEN json_extract_string(v, '$.track_key') END AS track_key
+FROM m
+"""
+
+TUMBLING_TRACK_COUNTS_SQL = f"""
+WITH d AS ({DECODE_EVENTS_SQL}),
+e AS (
+  SELECT track_key, try_strptime(sent_at, '%Y-%m-%dT%H:%M:%SZ') AS t FROM d
+  WHERE regexp_matches(sent_at, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}Z$')
+),
+w AS (SELECT time_bucket(INTERVAL 5 MINUTE, t) AS s, track_key FROM e WHERE t IS NOT NULL)
+SELECT strftime(s, '%Y-%m-%dT%H:%M:%SZ') AS window_start,
+       strftime(s + INTERVAL 5 MINUTE, '%Y-%m-%dT%H:%M:%SZ') AS window_end,
+       track_key, count(*) AS plays
+FROM w GROUP BY s, track_key
+"""

@@ -12,6 +12,7 @@ from earshot.functions import text as fx
 from earshot.operators import audit
 from earshot.operators.stats import filter_artist as filter_artist_op
 from earshot.operators.stats import most_played_artist
+from earshot.plans.sql_parts import KEYED_ROWS, LOG_ROWS, norm
 from earshot.plans.tables import LISTENING_TABLES, keyed_rows, log_lines, log_rows, read_table
 from earshot.sources.log import lenient_fields, positional_quoted, strict_rejects
 
@@ -98,3 +99,72 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.word_count(read_table(spark, data_dir, "documents").select("text"))
+
+
+# Reference SQL (DuckDB, tables as views) for the log jobs with fixed output.
+
+READ_STRICT_LOG_SQL = f"""
+WITH {LOG_ROWS}
+SELECT * FROM log_rows
+"""
+
+READ_PLAYS_LENIENT_SQL = """
+WITH t AS (SELECT line_no, regexp_replace(line, '\\r$', '') AS line FROM listen_log),
+f AS (SELECT line_no, string_split(line, chr(9)) AS f FROM t WHERE NOT regexp_matches(line, '^[\\x00-\\x20]*$'))
+SELECT line_no, NULLIF(f[1], '') AS user_id, NULLIF(f[2], '') AS played_at, NULLIF(f[3], '') AS artist_id,
+       NULLIF(f[4], '') AS artist_name, NULLIF(f[5], '') AS track_id, NULLIF(f[6], '') AS track_name,
+       NULLIF(f[7], '') AS track_key
+FROM f
+"""
+
+WITH_TRACK_KEY_SQL = f"""
+WITH {KEYED_ROWS}
+SELECT line_no, artist_name, track_name, track_key FROM keyed
+"""
+
+NORMALIZE_TEXT_SQL = f"""
+WITH {LOG_ROWS},
+v AS (SELECT artist_name AS value FROM log_rows UNION SELECT track_name FROM log_rows)
+SELECT value, {norm('value')} AS normalized FROM v
+"""
+
+ARTIST_GROUP_SQL = f"""
+WITH {LOG_ROWS}
+SELECT DISTINCT artist_name, lower(trim(artist_name, ' ')) AS artist_group FROM log_rows
+"""
+
+HOUR_OF_DAY_SQL = f"""
+WITH {LOG_ROWS}
+SELECT line_no, played_at, TRY_CAST(substring(played_at, 12, 2) AS INTEGER) AS hour FROM log_rows
+"""
+
+TABLE_COUNTS_SQL = """
+SELECT 'listen_log' AS table_name, count(*) AS rows FROM listen_log
+UNION ALL SELECT 'play_messages', count(*) FROM play_messages
+UNION ALL SELECT 'window_store', count(*) FROM window_store
+UNION ALL SELECT 'playlists', count(*) FROM playlists
+UNION ALL SELECT 'playlist_changes', count(*) FROM playlist_changes
+"""
+
+TABLE_FINGERPRINT_SQL = """
+SELECT count(*) AS rows,
+       CAST(coalesce(sum(CAST(('0x' || substr(sha256(line), 1, 15))::BIGINT AS HUGEINT)), 0) AS DECIMAL(38, 0)) AS digest
+FROM listen_log
+"""
+
+PREVIEW_ROWS_SQL = """
+SELECT line_no, line FROM listen_log ORDER BY line_no LIMIT 3
+"""
+
+WORD_COUNT_SQL = """
+SELECT word, count(*) AS "count"
+FROM (SELECT unnest(regexp_split_to_array(text, '[ \\t\\n\\r\\f]+')) AS word FROM documents)
+WHERE word <> '' GROUP BY word
+"""
+
+FILTER_ARTIST_SQL = f"""
+WITH {LOG_ROWS},
+top AS (SELECT artist_name FROM log_rows GROUP BY artist_name ORDER BY count(*) DESC, artist_name LIMIT 1)
+SELECT line_no, user_id, artist_name, track_name FROM log_rows
+WHERE lower(artist_name) = (SELECT lower(artist_name) FROM top)
+"""

@@ -54,3 +54,37 @@ def apply_playlist_changes(spark: SparkSession, data_dir: str, target: str | Non
     out = target or new_location(spark, "playlists")
     write_collection(pl.apply_changes(table, changes), out, "overwrite")
     return read_collection(spark, out)
+
+
+# Reference SQL (DuckDB, tables as views) for the playlist jobs.
+
+FIND_PLAYLISTS_SQL = """
+SELECT playlist_id, user_id, name, tracks, created_at FROM playlists WHERE user_id = 'user_000317'
+"""
+
+DELETE_PLAYLISTS_SQL = """
+SELECT playlist_id, user_id, name, tracks, created_at FROM playlists
+WHERE playlist_id NOT IN (SELECT playlist_id FROM playlist_changes WHERE op = 'delete')
+"""
+
+INSERT_PLAYLISTS_SQL = """
+WITH firsts AS (
+  SELECT *, row_number() OVER (PARTITION BY playlist_id ORDER BY change_id) AS rn
+  FROM playlist_changes WHERE op = 'insert'
+)
+SELECT playlist_id, user_id, name, tracks, created_at FROM playlists
+UNION ALL
+SELECT playlist_id, user_id, name, tracks, requested_at FROM firsts
+WHERE rn = 1 AND playlist_id NOT IN (SELECT playlist_id FROM playlists)
+"""
+
+APPEND_TRACKS_SQL = """
+WITH adds AS (
+  SELECT playlist_id, flatten(list(tracks ORDER BY change_id)) AS added
+  FROM playlist_changes WHERE op = 'append' AND len(tracks) > 0 GROUP BY playlist_id
+)
+SELECT p.playlist_id, p.user_id, p.name,
+       CASE WHEN a.added IS NULL THEN p.tracks ELSE list_concat(coalesce(p.tracks, []::VARCHAR[]), a.added) END AS tracks,
+       p.created_at
+FROM playlists p LEFT JOIN adds a ON a.playlist_id = p.playlist_id
+"""

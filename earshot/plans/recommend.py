@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from earshot.operators import recommend as rec
 from earshot.operators.stats import track_labels
 from earshot.plans.charts import cohort_history
+from earshot.plans.sql_parts import RATED_PAIRS
 from earshot.plans.tables import history
 from earshot.sources.files import read_collection, replace_collection
 from earshot.storage import new_location
@@ -30,7 +31,6 @@ def now_iso() -> str:
     return datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
 
-
 def ratings_of(plays: DataFrame, min_listeners: int = MIN_LISTENERS) -> tuple[DataFrame, DataFrame]:
     """The rating table and its id dictionary."""
     rated = rec.rated_pairs(plays, min_listeners)
@@ -145,3 +145,58 @@ def cohort_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_recommendations(
         recommend(cohort_history(spark, data_dir)), new_location(spark, "cohort-recommendations")
     )
+
+
+# Reference SQL (DuckDB, tables as views) for the recommender inputs.
+
+USER_TRACK_COUNTS_SQL = f"""
+WITH {RATED_PAIRS}
+SELECT user_id, track_key, plays FROM pairs
+"""
+
+TRACK_LISTENERS_SQL = f"""
+WITH {RATED_PAIRS}
+SELECT track_key, count(DISTINCT user_id) AS listeners FROM pairs GROUP BY track_key
+"""
+
+SHARED_TRACKS_SQL = f"""
+WITH {RATED_PAIRS}
+SELECT track_key, count(DISTINCT user_id) AS listeners FROM pairs GROUP BY track_key
+HAVING count(DISTINCT user_id) >= 2
+"""
+
+RESTRICT_TO_SHARED_SQL = f"""
+WITH {RATED_PAIRS}
+SELECT user_id, track_key, plays FROM rated
+"""
+
+IMPLICIT_RATING_SQL = f"""
+WITH {RATED_PAIRS}
+SELECT user_id, track_key, plays, rating FROM rated
+"""
+
+INDEX_IDS_SQL = f"""
+WITH {RATED_PAIRS},
+labels AS (
+  SELECT 'user' AS kind, user_id AS label, count(*) AS pairs FROM rated GROUP BY user_id
+  UNION ALL
+  SELECT 'track', track_key, count(*) FROM rated GROUP BY track_key
+)
+SELECT kind, label, pairs,
+       CAST(row_number() OVER (PARTITION BY kind ORDER BY pairs DESC, label) - 1 AS INTEGER) AS idx
+FROM labels
+"""
+
+BUILD_RATINGS_SQL = f"""
+WITH ids AS ({INDEX_IDS_SQL}),
+{RATED_PAIRS}
+SELECT r.user_id, r.track_key, r.plays, r.rating, u.idx AS user_idx, t.idx AS track_idx
+FROM rated r
+JOIN ids u ON u.kind = 'user' AND u.label = r.user_id
+JOIN ids t ON t.kind = 'track' AND t.label = r.track_key
+"""
+
+INTERACTION_SUMMARY_SQL = f"""
+WITH {RATED_PAIRS}
+SELECT count(*) AS pairs, count(DISTINCT user_id) AS users, count(DISTINCT track_key) AS tracks FROM rated
+"""
