@@ -34,6 +34,56 @@ def _rank_top(counted: DataFrame, order: list, n: int) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def chart_counts(plays: DataFrame) -> DataFrame:
+    """Plays per artist group, per track key and per hour, in one pass.
+
+    Each play contributes one (type, key) pair per chart; a single partial
+    and final aggregate counts them all, so the plays are scanned and
+    shuffled once for the three charts.  ``key`` is text (the hour as digits).
+    """
+    keys = F.array(
+        F.struct(F.lit(TOP_ARTISTS).alias("type"), artist_group("artist_name").alias("key")),
+        F.struct(F.lit(TOP_TRACKS).alias("type"), F.col("track_key").alias("key")),
+        F.struct(
+            F.lit(PLAYS_BY_HOUR).alias("type"), hour_of_day("played_at").cast("string").alias("key")
+        ),
+    )
+    return (
+        plays.select(F.explode(keys).alias("_k"))
+        .groupBy(F.col("_k.type").alias("type"), F.col("_k.key").alias("key"))
+        .agg(F.count(F.lit(1)).alias("plays"))
+    )
+
+
+def _of_type(counts: DataFrame, report_type: str) -> DataFrame:
+    return counts.filter(F.col("type") == F.lit(report_type)).select("key", "plays")
+
+
+def artists_from_counts(counts: DataFrame, n: int = 10) -> DataFrame:
+    ranked = _rank_top(
+        _of_type(counts, TOP_ARTISTS), [F.desc("plays"), F.asc_nulls_first("key")], n
+    )
+    return ranked.select("rank", F.col("key").alias("artist_name"), "plays")
+
+
+def tracks_from_counts(counts: DataFrame, plays: DataFrame, n: int = 10) -> DataFrame:
+    """Top tracks with display names looked up for the winners only."""
+    ranked = _rank_top(
+        _of_type(counts, TOP_TRACKS), [F.desc("plays"), F.asc_nulls_first("key")], n
+    ).withColumnRenamed("key", "track_key")
+    # At most n keys: broadcasting them bounds the label lookup to their plays.
+    winners = F.broadcast(ranked.select("track_key"))
+    labels = track_labels(plays.join(winners, "track_key", "left_semi"))
+    return ranked.join(F.broadcast(labels), "track_key", "left").select(
+        "rank", "track_key", "artist_name", "track_name", "plays"
+    )
+
+
+def hours_from_counts(counts: DataFrame) -> DataFrame:
+    hours = _of_type(counts, PLAYS_BY_HOUR).select(F.col("key").cast("int").alias("hour"), "plays")
+    return hours.orderBy(F.asc_nulls_first("hour"))
+
+
 def top_artists(plays: DataFrame, n: int = 10) -> DataFrame:
     """Rank artist groups (outer spaces trimmed, lower-cased) by plays.
 
@@ -66,14 +116,8 @@ def track_labels(plays: DataFrame) -> DataFrame:
 
 def top_tracks(plays: DataFrame, n: int = 10) -> DataFrame:
     """Rank track keys by plays, ties by key, with display names for the winners."""
-    counted = plays.groupBy("track_key").agg(F.count(F.lit(1)).alias("plays"))
-    ranked = _rank_top(counted, [F.desc("plays"), F.asc_nulls_first("track_key")], n)
-    # At most n keys: broadcasting them bounds the label lookup to their plays.
-    winners = F.broadcast(ranked.select("track_key"))
-    labels = track_labels(plays.join(winners, "track_key", "left_semi"))
-    return ranked.join(F.broadcast(labels), "track_key", "left").select(
-        "rank", "track_key", "artist_name", "track_name", "plays"
-    )
+    counted = plays.groupBy(F.col("track_key").alias("key")).agg(F.count(F.lit(1)).alias("plays"))
+    return tracks_from_counts(counted.withColumn("type", F.lit(TOP_TRACKS)), plays, n)
 
 
 def plays_by_hour(plays: DataFrame) -> DataFrame:
@@ -104,17 +148,24 @@ def tag_report(df: DataFrame, report_type: str) -> DataFrame:
     )
 
 
-def stats_parts(plays: DataFrame, n: int = 10) -> list[DataFrame]:
-    """The three tagged row groups of the statistics table, in write order."""
+def stats_parts(plays: DataFrame, n: int = 10, counts: DataFrame | None = None) -> list[DataFrame]:
+    """The three tagged row groups of the statistics table, in write order.
+
+    ``counts`` is :func:`chart_counts` of ``plays``, when already computed.
+    """
+    counts = chart_counts(plays) if counts is None else counts
     return [
-        tag_report(top_artists(plays, n), TOP_ARTISTS),
-        tag_report(top_tracks(plays, n), TOP_TRACKS),
-        tag_report(plays_by_hour(plays), PLAYS_BY_HOUR),
+        tag_report(artists_from_counts(counts, n), TOP_ARTISTS),
+        tag_report(tracks_from_counts(counts, plays, n), TOP_TRACKS),
+        tag_report(hours_from_counts(counts), PLAYS_BY_HOUR),
     ]
 
 
 def historical_stats(plays: DataFrame, n: int = 10) -> DataFrame:
-    """Top artists, top tracks and plays per hour as one tagged table."""
+    """Top artists, top tracks and plays per hour as one tagged table.
+
+    The three branches share one aggregate; Spark reuses its shuffle.
+    """
     parts = stats_parts(plays, n)
     out = parts[0]
     for part in parts[1:]:

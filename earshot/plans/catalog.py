@@ -56,7 +56,12 @@ def catalog_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_catalog(catalog: DataFrame, export_target: str, store_target: str) -> DataFrame:
-    """Export the catalog as JSON arrays, replace the keyed store, return the store."""
+    """Export the catalog as JSON arrays, replace the keyed store, return the store.
+
+    The catalog is checkpointed first so the export, the key check and the
+    store write read it instead of rebuilding it from the plays.
+    """
+    catalog = catalog.checkpoint(eager=True)
     write_json_array(catalog, export_target, "track_key", CATALOG_COLUMNS)
     replace(catalog, store_target, ["track_key"])
     return read_collection(catalog.sparkSession, store_target)

@@ -38,7 +38,10 @@ def store_stats(plays: DataFrame, target: str, n: int = TOP_N) -> DataFrame:
 
     Rerunning leaves no duplicates because the first write replaces the store.
     """
-    first, *rest = st.stats_parts(plays, n)
+    # The shared counts are bounded by the number of artists and tracks;
+    # checkpointing them lets the three writes reuse one aggregate.
+    counts = st.chart_counts(plays).checkpoint(eager=True)
+    first, *rest = st.stats_parts(plays, n, counts)
     write_store(first, target, "overwrite")
     for part in rest:
         write_store(part, target, "append")
