@@ -95,18 +95,19 @@ def format_iso(c: Column | str) -> Column:
     """Format an instant as ``yyyy-MM-ddTHH:mm:ssZ`` in UTC.
 
     Built from epoch arithmetic rather than ``date_format`` so that the text
-    is UTC whatever the session time zone is.  Sub-second parts are dropped.
+    is UTC whatever the session time zone is.  Sub-second parts are dropped;
+    NULL stays NULL.
     """
     secs = F.unix_seconds(_col(c))
     day = F.date_from_unix_date(F.floor(secs / _SECONDS_PER_DAY).cast("int"))
     in_day = F.pmod(secs, F.lit(_SECONDS_PER_DAY))
-    return F.format_string(
+    return F.when(secs.isNotNull(), F.format_string(
         "%sT%02d:%02d:%02dZ",
         day.cast("string"),
         F.floor(in_day / 3600),
         F.floor(in_day / 60) % 60,
         in_day % 60,
-    )
+    ))
 
 
 def truncate_to_minute(c: Column | str) -> Column:

@@ -77,4 +77,4 @@ def number_rows(
     numbered = joined.withColumn(
         name, (F.col(_ROW) - F.col("_first") + F.col("_before") + F.lit(start)).cast("bigint")
     )
-    return numbered.drop(_PID, _ROW, "_n", "_first", "_before")
+    return numbered.select(*df.columns, name)
