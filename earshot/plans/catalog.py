@@ -108,9 +108,9 @@ def track_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return track_labels_op(history(spark, data_dir))
 
 
-def cohort_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_catalog(spark: SparkSession, data_dir: str, **cohort_args) -> DataFrame:
     """The catalog of the drawn cohort's plays, exported and stored."""
-    rows = draw_cohort(spark, data_dir)
+    rows = draw_cohort(spark, data_dir, **cohort_args)
     inputs = cat.union_sources(
         rows.filter(F.col("segment") == co.HISTORY), rows.filter(F.col("segment") == co.LIVE)
     )

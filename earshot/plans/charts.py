@@ -70,18 +70,21 @@ def top_listeners_of_artist(
     return st.top_listeners(plays, wanted, n)
 
 
-def cohort_batch_reports(spark: SparkSession, data_dir: str, n_top: int = TOP_N) -> DataFrame:
-    """Draw the cohort, write its files, read the history back, store its charts."""
-    rows = draw_cohort(spark, data_dir)
+def cohort_batch_reports(spark: SparkSession, data_dir: str, n_top: int = TOP_N, **cohort_args) -> DataFrame:
+    """Draw the cohort, write its files, read the history back, store its charts.
+
+    ``cohort_args`` (min_plays, n, seed, cutoff) go to the draw.
+    """
+    rows = draw_cohort(spark, data_dir, **cohort_args)
     history_target = new_location(spark, "cohort-history")
     write_cohort_files(rows, history_target, new_location(spark, "cohort-live"))
     written = read_plays_tsv(spark, history_target)
     return store_stats(written, new_location(spark, "cohort-stats"), n_top)
 
 
-def cohort_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_history(spark: SparkSession, data_dir: str, **cohort_args) -> DataFrame:
     """The cohort's history rows as the batch jobs read them (empty as NULL)."""
-    rows = draw_cohort(spark, data_dir)
+    rows = draw_cohort(spark, data_dir, **cohort_args)
     return st.as_read_back(rows.filter(F.col("segment") == co.HISTORY))
 
 

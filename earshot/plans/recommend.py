@@ -141,9 +141,10 @@ def recommend_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_recommendations(recommend(history(spark, data_dir)), new_location(spark, "recommendations"))
 
 
-def cohort_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_recommendations(spark: SparkSession, data_dir: str, **cohort_args) -> DataFrame:
     return store_recommendations(
-        recommend(cohort_history(spark, data_dir)), new_location(spark, "cohort-recommendations")
+        recommend(cohort_history(spark, data_dir, **cohort_args)),
+        new_location(spark, "cohort-recommendations"),
     )
 
 
