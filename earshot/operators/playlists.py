@@ -114,24 +114,53 @@ def apply_changes(table: DataFrame, changes: DataFrame) -> DataFrame:
     return _extend(creators, _appended(later.drop("_born"))).select(*PLAYLIST_COLUMNS)
 
 
-def change_audit(table: DataFrame, changes: DataFrame) -> DataFrame:
-    """Changes applied and ignored per op.
+# Changes per bucket of consecutive change ids: bounds every window group, so
+# one playlist holding a large share of the changes is still split over tasks.
+AUDIT_BUCKET = 1 << 16
+
+
+def existence_before(table: DataFrame, changes: DataFrame, bucket: int = AUDIT_BUCKET) -> DataFrame:
+    """Each change with ``exists``: whether its playlist exists just before it.
 
-    Whether a playlist exists before a change follows from the last insert or
-    delete before it (or from the table when there is none), read with a
-    running window per playlist.
+    Only inserts and deletes decide existence, and each fully decides it, so
+    the state before a change is the last insert or delete before it, else
+    whether the table holds the playlist.  The running "last" is taken in two
+    levels: inside buckets of ``bucket`` consecutive change ids, and across
+    buckets from one summary row per (playlist, bucket).
     """
-    before = Window.partitionBy("playlist_id").orderBy("change_id").rowsBetween(
+    life = F.when(F.col("op").isin("insert", "delete"), F.col("op"))
+    bucketed = changes.withColumn("_b", F.floor(F.col("change_id") / F.lit(bucket)))
+    inside = Window.partitionBy("playlist_id", "_b").orderBy("change_id").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    life_op = F.when(F.col("op").isin("insert", "delete"), F.col("op"))
-    known = table.select("playlist_id", F.lit(True).alias("_in_table"))
-    flagged = changes.join(known, "playlist_id", "left").withColumn(
-        "_prev", F.last(life_op, ignorenulls=True).over(before)
+    bucketed = bucketed.withColumn("_prev_in", F.last(life, ignorenulls=True).over(inside))
+    summary = bucketed.groupBy("playlist_id", "_b").agg(
+        F.max_by(life, F.when(life.isNotNull(), F.col("change_id"))).alias("_last_in")
+    )
+    across = Window.partitionBy("playlist_id").orderBy("_b").rowsBetween(
+        Window.unboundedPreceding, -1
     )
-    exists = F.when(F.col("_prev").isNotNull(), F.col("_prev") == "insert").otherwise(
+    carried = summary.withColumn(
+        "_prev_b", F.last("_last_in", ignorenulls=True).over(across)
+    ).select("playlist_id", "_b", "_prev_b")
+    known = table.select("playlist_id", F.lit(True).alias("_in_table")).distinct()
+    joined = bucketed.join(carried, ["playlist_id", "_b"], "left").join(known, "playlist_id", "left")
+    prev = F.coalesce(F.col("_prev_in"), F.col("_prev_b"))
+    exists = F.when(prev.isNotNull(), prev == "insert").otherwise(
         F.coalesce(F.col("_in_table"), F.lit(False))
     )
+    return joined.withColumn("exists", exists).drop("_b", "_prev_in", "_prev_b", "_in_table")
+
+
+def change_audit(table: DataFrame, changes: DataFrame) -> DataFrame:
+    """Changes applied and ignored per op: ``op, applied, ignored``.
+
+    An insert applies when the playlist does not exist, a delete when it
+    does, an append when it does and the list is not empty; other ops are
+    ignored.
+    """
+    flagged = existence_before(table, changes)
+    exists = F.col("exists")
     applied = (
         F.when(F.col("op") == "insert", ~exists)
         .when(F.col("op") == "delete", exists)

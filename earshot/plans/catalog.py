@@ -18,7 +18,7 @@ from earshot.operators.numbering import number_rows
 from earshot.operators.stats import track_labels as track_labels_op
 from earshot.plans.cohort import draw_cohort
 from earshot.plans.sql_parts import KEYED_ROWS, not_blank
-from earshot.plans.tables import history, keyed_rows
+from earshot.plans.tables import keyed_rows
 from earshot.sources.files import read_collection, read_json_array, replace_collection as replace, write_json_array
 from earshot.storage import new_location
 
@@ -105,7 +105,8 @@ def replace_collection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def track_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return track_labels_op(history(spark, data_dir))
+    """Display names per history key, copied verbatim from one of its rows."""
+    return track_labels_op(co.history_rows(keyed_rows(spark, data_dir)))
 
 
 def cohort_catalog(spark: SparkSession, data_dir: str, **cohort_args) -> DataFrame:

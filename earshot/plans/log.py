@@ -5,6 +5,8 @@ Each function takes ``(spark, data_dir)`` and returns a DataFrame.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +18,13 @@ from earshot.plans.sql_parts import KEYED_ROWS, LOG_ROWS, norm
 from earshot.plans.tables import LISTENING_TABLES, keyed_rows, log_lines, log_rows, read_table
 from earshot.sources.log import lenient_fields, positional_quoted, strict_rejects
 
+logger = logging.getLogger(__name__)
+
 
 def read_strict_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Six-field rows of the log; other lines are dropped."""
+    """Six-field rows of the log; other lines are dropped and counted in the log."""
+    report = strict_rejects(log_lines(spark, data_dir)).first()
+    logger.info("strict log reading: %s", report.asDict() if report else {})
     return log_rows(spark, data_dir)
 
 
@@ -168,3 +174,9 @@ top AS (SELECT artist_name FROM log_rows GROUP BY artist_name ORDER BY count(*)
 SELECT line_no, user_id, artist_name, track_name FROM log_rows
 WHERE lower(artist_name) = (SELECT lower(artist_name) FROM top)
 """
+
+STRICT_LOG_REPORT_SQL = """
+SELECT count(*) AS lines_read,
+       count(*) FILTER (WHERE len(string_split(line, chr(9))) <> 6) AS lines_rejected
+FROM listen_log
+"""

@@ -42,7 +42,8 @@ def delete_playlists(spark: SparkSession, data_dir: str) -> DataFrame:
     return pl.delete_playlists(*_inputs(spark, data_dir))
 
 
-def change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def playlist_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many changes of each op the batch would apply and ignore."""
     return pl.change_audit(*_inputs(spark, data_dir))
 
 
@@ -88,3 +89,24 @@ SELECT p.playlist_id, p.user_id, p.name,
        p.created_at
 FROM playlists p LEFT JOIN adds a ON a.playlist_id = p.playlist_id
 """
+
+PLAYLIST_CHANGE_AUDIT_SQL = """
+WITH c AS (
+  SELECT *, last_value(CASE WHEN op IN ('insert', 'delete') THEN op END IGNORE NULLS)
+              OVER (PARTITION BY playlist_id ORDER BY change_id
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+  FROM playlist_changes
+),
+f AS (
+  SELECT c.op, c.tracks,
+         CASE WHEN c.prev IS NOT NULL THEN c.prev = 'insert' ELSE p.playlist_id IS NOT NULL END AS ex
+  FROM c LEFT JOIN (SELECT DISTINCT playlist_id FROM playlists) p ON p.playlist_id = c.playlist_id
+),
+a AS (
+  SELECT op, CASE op WHEN 'insert' THEN NOT ex WHEN 'delete' THEN ex
+                     WHEN 'append' THEN ex AND coalesce(len(tracks) > 0, false) ELSE false END AS applied
+  FROM f
+)
+SELECT op, count(*) FILTER (WHERE applied) AS applied, count(*) FILTER (WHERE NOT applied) AS ignored
+FROM a GROUP BY op
+"""

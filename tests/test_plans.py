@@ -13,7 +13,7 @@ LAZY_JOBS = [
     cohort.cohort_summary, catalog.drop_blank_tracks, catalog.catalog_audit, catalog.track_labels,
     charts.top_artists, charts.top_tracks, charts.plays_by_hour, recommend.user_track_counts,
     recommend.restrict_to_shared, recommend.implicit_rating, playlists.insert_playlists,
-    playlists.append_tracks, playlists.delete_playlists, playlists.change_audit,
+    playlists.append_tracks, playlists.delete_playlists, playlists.playlist_change_audit,
     live.decode_events, live.encode_events, live.sliding_track_counts, live.tumbling_track_counts,
 ]
 

@@ -102,3 +102,22 @@ def test_whole_change_table_matches_sequential_replay(spark, data_root, folder):
     appended = replay(table.collect(), [c for c in changes.collect() if c.op == "append"])
     got_app = {r.playlist_id: r.asDict() for r in pl.append_tracks(table, changes).collect()}
     assert got_app == appended
+
+
+@pytest.mark.parametrize("bucket", [1, 3, 1 << 16])
+def test_audit_matches_sequential_replay_for_any_bucket(spark, data_root, bucket):
+    from pyspark.sql import functions as F
+
+    table = spark.read.parquet(f"{data_root}/odd/playlists.parquet")
+    changes = spark.read.parquet(f"{data_root}/odd/playlist_changes.parquet")
+    exists = {r.playlist_id for r in table.collect()}
+    want = {}
+    for c in sorted(changes.collect(), key=lambda r: r.change_id):
+        state = c.playlist_id in exists
+        want[c.change_id] = state
+        if c.op == "insert":
+            exists.add(c.playlist_id)
+        elif c.op == "delete":
+            exists.discard(c.playlist_id)
+    flagged = pl.existence_before(table, changes, bucket).select("change_id", F.col("exists"))
+    assert {r.change_id: r.exists for r in flagged.collect()} == want

@@ -53,6 +53,8 @@ CASES = {
     "append_tracks": (playlists.append_tracks, playlists.APPEND_TRACKS_SQL),
     "decode_events": (live.decode_events, live.DECODE_EVENTS_SQL),
     "tumbling_track_counts": (live.tumbling_track_counts, live.TUMBLING_TRACK_COUNTS_SQL),
+    "strict_log_report": (log.strict_log_report, log.STRICT_LOG_REPORT_SQL),
+    "playlist_change_audit": (playlists.playlist_change_audit, playlists.PLAYLIST_CHANGE_AUDIT_SQL),
 }
 
 
