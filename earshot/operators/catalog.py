@@ -52,8 +52,8 @@ def drop_blank_tracks(plays: DataFrame) -> DataFrame:
     return plays.filter(is_kept(plays))
 
 
-def build_catalog(unioned: DataFrame) -> DataFrame:
-    """One row per key of a kept play, spelled as its first kept play.
+def first_spellings(unioned: DataFrame) -> DataFrame:
+    """Per kept key, its first play's names and the source that play came from.
 
     ``unioned`` comes from :func:`union_sources`.  The aggregate is partial
     (map-side) then final, so a hot key is combined before the shuffle.
@@ -68,14 +68,22 @@ def build_catalog(unioned: DataFrame) -> DataFrame:
         "track_key",
         F.col("_first.artist_name").alias("artist_name"),
         F.col("_first.track_name").alias("track_name"),
+        F.col("_first.source_rank").alias("source_rank"),
     )
 
 
-def catalog_audit(unioned: DataFrame) -> DataFrame:
+def build_catalog(unioned: DataFrame) -> DataFrame:
+    """One row per key of a kept play, spelled as its first kept play."""
+    return first_spellings(unioned).drop("source_rank")
+
+
+def catalog_audit(unioned: DataFrame, first: DataFrame | None = None) -> DataFrame:
     """Lines read and rejected per source, and distinct kept keys so far.
 
     ``tracks_so_far`` counts history keys on the history row and history plus
-    live keys on the live row.  Both rows are always present.
+    live keys on the live row.  Both rows are always present.  ``first`` is
+    :func:`first_spellings` of the same input when already computed; the key
+    counts then come from it instead of another pass over the plays.
     """
     spark = unioned.sparkSession
     kept = is_kept(unioned)
@@ -83,22 +91,25 @@ def catalog_audit(unioned: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines_read"),
         F.count_if(~kept).alias("lines_rejected"),
     )
-    first_seen = unioned.filter(kept).groupBy("track_key").agg(
-        F.min("source_rank").alias("_first")
-    )
-    hist_tracks = first_seen.select(F.count_if(F.col("_first") == HISTORY_RANK)).scalar()
-    all_tracks = first_seen.select(F.count(F.lit(1))).scalar()
+    first = first_spellings(unioned) if first is None else first
+    tracks = first.select(
+        F.struct(
+            F.count_if(F.col("source_rank") == HISTORY_RANK).alias("history"),
+            F.count(F.lit(1)).alias("overall"),
+        )
+    ).scalar()
     sources = spark.createDataFrame(
         [("history", HISTORY_RANK), ("live", LIVE_RANK)], "source string, source_rank int"
     )
+    # At most two rows, one per source.
     return (
         sources.join(F.broadcast(reads), "source_rank", "left")
         .select(
             "source",
             F.coalesce("lines_read", F.lit(0)).cast("bigint").alias("lines_read"),
             F.coalesce("lines_rejected", F.lit(0)).cast("bigint").alias("lines_rejected"),
-            F.when(F.col("source_rank") == HISTORY_RANK, hist_tracks)
-            .otherwise(all_tracks)
+            F.when(F.col("source_rank") == HISTORY_RANK, tracks["history"])
+            .otherwise(tracks["overall"])
             .cast("bigint")
             .alias("tracks_so_far"),
         )

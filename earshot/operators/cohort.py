@@ -142,18 +142,25 @@ def cohort_summary(
 ) -> DataFrame:
     """One row: users seen, eligible and chosen, and cohort rows per segment."""
     per_user = plays_per_user(lines)
-    eligible = active_users(per_user, min_plays)
-    chosen = sample_users(eligible, n, seed)
+    chosen = sample_users(active_users(per_user, min_plays), n, seed)
     mine = split_at_cutoff(restrict_to_users(plays, chosen, max_users=n), cutoff)
-    seen = per_user.select(F.count(F.lit(1))).scalar()
-    n_eligible = eligible.select(F.count(F.lit(1))).scalar()
-    hist = mine.select(F.count_if(F.col("segment") == HISTORY)).scalar()
-    live = mine.select(F.count_if(F.col("segment") == LIVE)).scalar()
+    users = per_user.select(
+        F.struct(
+            F.count(F.lit(1)).alias("seen"),
+            F.count_if(F.col("plays") >= F.lit(min_plays)).alias("eligible"),
+        )
+    ).scalar()
+    rows = mine.select(
+        F.struct(
+            F.count_if(F.col("segment") == HISTORY).alias("history"),
+            F.count_if(F.col("segment") == LIVE).alias("live"),
+        )
+    ).scalar()
     spark = lines.sparkSession
     return spark.range(1).select(
-        seen.cast("bigint").alias("users_seen"),
-        n_eligible.cast("bigint").alias("users_eligible"),
-        F.least(n_eligible, F.lit(n)).cast("bigint").alias("users_chosen"),
-        hist.cast("bigint").alias("history_rows"),
-        live.cast("bigint").alias("live_rows"),
+        users["seen"].cast("bigint").alias("users_seen"),
+        users["eligible"].cast("bigint").alias("users_eligible"),
+        F.least(users["eligible"], F.lit(n)).cast("bigint").alias("users_chosen"),
+        rows["history"].cast("bigint").alias("history_rows"),
+        rows["live"].cast("bigint").alias("live_rows"),
     )

@@ -58,10 +58,9 @@ def catalog_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_catalog(catalog: DataFrame, export_target: str, store_target: str) -> DataFrame:
     """Export the catalog as JSON arrays, replace the keyed store, return the store.
 
-    The catalog is checkpointed first so the export, the key check and the
-    store write read it instead of rebuilding it from the plays.
+    Pass a checkpointed catalog: the export, the key check and the store
+    write each read it.
     """
-    catalog = catalog.checkpoint(eager=True)
     write_json_array(catalog, export_target, "track_key", CATALOG_COLUMNS)
     replace(catalog, store_target, ["track_key"])
     return read_collection(catalog.sparkSession, store_target)
@@ -70,10 +69,13 @@ def publish_catalog(catalog: DataFrame, export_target: str, store_target: str) -
 def build_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, export and store the catalog; the audit goes to the log."""
     inputs = catalog_inputs(spark, data_dir)
-    for row in cat.catalog_audit(inputs).collect():
+    # One pass builds the catalog (with each key's first source); the audit's
+    # key counts read it, so the plays are scanned once more, for line counts.
+    first = cat.first_spellings(inputs).checkpoint(eager=True)
+    for row in cat.catalog_audit(inputs, first).collect():
         log.info("catalog input %s", row.asDict())
     return publish_catalog(
-        cat.build_catalog(inputs),
+        first.drop("source_rank"),
         new_location(spark, "catalog-json"),
         new_location(spark, "catalog-store"),
     )
@@ -116,7 +118,7 @@ def cohort_catalog(spark: SparkSession, data_dir: str, **cohort_args) -> DataFra
         rows.filter(F.col("segment") == co.HISTORY), rows.filter(F.col("segment") == co.LIVE)
     )
     return publish_catalog(
-        cat.build_catalog(inputs),
+        cat.build_catalog(inputs).checkpoint(eager=True),
         new_location(spark, "cohort-catalog-json"),
         new_location(spark, "cohort-catalog-store"),
     )

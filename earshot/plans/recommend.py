@@ -32,8 +32,12 @@ def now_iso() -> str:
 
 
 def ratings_of(plays: DataFrame, min_listeners: int = MIN_LISTENERS) -> tuple[DataFrame, DataFrame]:
-    """The rating table and its id dictionary."""
-    rated = rec.rated_pairs(plays, min_listeners)
+    """The rating table and its id dictionary.
+
+    The rated pairs are checkpointed: both the dictionary and the rating
+    table read them, so the plays are aggregated once.
+    """
+    rated = rec.rated_pairs(plays, min_listeners).checkpoint(eager=True)
     dictionary = rec.index_ids(rated)
     return rec.build_ratings(rated, dictionary), dictionary
 
