@@ -111,3 +111,20 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_plays_tsv(spark: SparkSession, path: str, columns: Sequence[str] = KEYED_FIELDS) -> DataFrame:
     """Read written play files leniently into named text columns (empty is NULL)."""
     return lenient_fields(read_text_lines(spark, path), columns)
+
+
+def read_strict_tsv(spark: SparkSession, path: str, columns: Sequence[str] = LOG_FIELDS) -> DataFrame:
+    """Read tab-separated text files strictly: lines with exactly ``len(columns)`` fields.
+
+    Six columns for a raw log, seven (``KEYED_FIELDS``) for keyed play files.
+    """
+    return strict_fields(read_text_lines(spark, path), columns)
+
+
+def read_positional(spark: SparkSession, path: str, quote: str = "") -> DataFrame:
+    """Schemaless tab-separated scan of files: columns ``_c0`` to ``_cN``.
+
+    ``quote=""`` turns quoting off; ``quote='"'`` is the CSV default, under
+    which a field opening with a quote can swallow the following tab.
+    """
+    return spark.read.option("sep", _TAB).option("quote", quote).option("header", False).csv(path)

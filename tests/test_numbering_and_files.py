@@ -82,3 +82,20 @@ def test_replace_refuses_repeated_keys_and_keeps_the_store(spark, scratch):
     assert sorted(tuple(r) for r in read_collection(spark, store).collect()) == [("a", 1), ("b", 2)]
     replace_collection(good, store, ["k"])
     assert read_collection(spark, store).count() == 2
+
+
+def test_file_readers_strict_and_positional(spark, scratch):
+    from earshot.sources.files import write_lines
+    from earshot.sources.log import read_positional, read_strict_tsv
+
+    # Made-up log lines: a short one, a quoted field holding a tab.
+    lines = ["u1\tt\ta\tA\tt\tT", "short\tline", 'u2\tt\ta\t"Open\tsesame"\tt\tT']
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    write_lines(df, f"{scratch}/log")
+    strict = read_strict_tsv(spark, f"{scratch}/log")
+    # The quoted line splits into seven fields, so the strict reading drops it.
+    assert sorted(r.user_id for r in strict.collect()) == ["u1"]
+    quoted = read_positional(spark, f"{scratch}/log", quote='"')
+    assert "Open\tsesame" in {r._c3 for r in quoted.collect()}
+    unquoted = read_positional(spark, f"{scratch}/log")
+    assert '"Open' in {r._c3 for r in unquoted.collect()}
