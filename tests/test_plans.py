@@ -26,6 +26,7 @@ def _plan(df) -> str:
 def test_no_python_in_plan(spark, data_root, job):
     plan = _plan(job(spark, f"{data_root}/sf0.001"))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
 def test_scan_prunes_columns(spark, data_root):

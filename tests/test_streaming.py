@@ -116,3 +116,30 @@ def test_encode_then_decode_round_trip(spark):
     dec = decode_events(enc.select("key", "value")).first()
     assert (dec.user_id, dec.sent_at, dec.artist_name, dec.track_name) == (
         "u1", "2009-05-01T10:00:00Z", "", "雨 空")
+
+
+def test_subscription_latest_skips_present_records(spark, data_root, scratch):
+    from earshot.plans.live import read_event_stream_latest
+    from earshot.streaming.events import read_event_stream
+
+    data_dir = f"{data_root}/sf0.01"
+    total = spark.read.parquet(f"{data_dir}/play_messages.parquet").count()
+    assert read_event_stream_latest(spark, data_dir, "earliest").count() == total
+    assert read_event_stream_latest(spark, data_dir, "latest").count() == 0
+
+    topic, sink, ckpt = f"{scratch}/topic", f"{scratch}/sink", f"{scratch}/ckpt"
+    _publish(spark, topic, [_record(0, "2026-03-14T10:00:00Z")])
+
+    def run():
+        stream = read_event_stream(spark, topic, "latest", checkpoint=ckpt)
+        q = (stream.writeStream.format("parquet").option("path", sink)
+             .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
+        q.awaitTermination()
+        return spark.read.schema(RECORDS).parquet(sink).count()
+
+    assert run() == 0
+    later = dt.datetime.now() + dt.timedelta(minutes=1)
+    fresh = [(0, 1, later, b"u1", b"{}"), (0, 2, later, b"u1", b"{}")]
+    spark.createDataFrame(fresh, RECORDS).coalesce(1).write.mode("append").parquet(topic)
+    assert run() == 2
+    assert run() == 2
