@@ -178,3 +178,10 @@ SELECT 'live', count(*), count(*) FILTER (WHERE NOT kept),
        (SELECT count(DISTINCT track_key) FROM marked WHERE kept)
 FROM marked WHERE source_rank = 2
 """
+
+# Names of each key come from its history row with the lowest line.
+TRACK_LABELS_SQL = f"""
+WITH {KEYED_ROWS}
+SELECT track_key, arg_min(artist_name, line_no) AS artist_name, arg_min(track_name, line_no) AS track_name
+FROM keyed WHERE played_at < '2009-05-01' GROUP BY track_key
+"""

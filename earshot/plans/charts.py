@@ -103,3 +103,39 @@ WITH {HISTORY_ROWS}
 SELECT TRY_CAST(substring(played_at, 12, 2) AS INTEGER) AS hour, count(*) AS plays
 FROM hist GROUP BY 1 ORDER BY 1 NULLS FIRST
 """
+
+# Display names of a top track come from its play with the lowest line.
+TOP_TRACKS_SQL = f"""
+WITH {HISTORY_ROWS},
+counted AS (
+  SELECT track_key, count(*) AS plays, arg_min(artist_name, line_no) AS artist_name,
+         arg_min(track_name, line_no) AS track_name
+  FROM hist GROUP BY track_key
+)
+SELECT CAST(row_number() OVER (ORDER BY plays DESC, track_key) AS INTEGER) AS rank,
+       track_key, artist_name, track_name, plays
+FROM counted ORDER BY plays DESC, track_key LIMIT 10
+"""
+
+HISTORICAL_STATS_SQL = f"""
+WITH a AS ({TOP_ARTISTS_SQL}), t AS ({TOP_TRACKS_SQL}), h AS ({PLAYS_BY_HOUR_SQL})
+SELECT 'top_artists' AS type, rank, CAST(NULL AS INTEGER) AS hour, artist_name,
+       CAST(NULL AS VARCHAR) AS track_key, CAST(NULL AS VARCHAR) AS track_name, plays FROM a
+UNION ALL
+SELECT 'top_tracks', rank, NULL, artist_name, track_key, track_name, plays FROM t
+UNION ALL
+SELECT 'plays_by_hour', NULL, hour, NULL, NULL, NULL, plays FROM h
+"""
+
+WRITE_COLLECTION_SQL = HISTORICAL_STATS_SQL
+
+TOP_LISTENERS_OF_ARTIST_SQL = f"""
+WITH {HISTORY_ROWS},
+top AS (
+  SELECT artist_name FROM hist WHERE artist_name IS NOT NULL
+  GROUP BY artist_name ORDER BY count(*) DESC, artist_name LIMIT 1
+)
+SELECT user_id, count(*) AS plays FROM hist
+WHERE lower(artist_name) = (SELECT lower(artist_name) FROM top)
+GROUP BY user_id ORDER BY plays DESC, user_id NULLS FIRST LIMIT 5
+"""

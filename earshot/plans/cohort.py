@@ -208,3 +208,14 @@ SELECT (SELECT count(*) FROM per_user) AS users_seen,
        (SELECT count(*) FROM mine WHERE played_at < '2009-05-01') AS history_rows,
        (SELECT count(*) FROM mine WHERE played_at >= '2009-05-01') AS live_rows
 """
+
+ARCHIVE_HISTORY_SQL = f"""
+WITH {KEYED_ROWS}
+SELECT count(*) AS stored_rows FROM keyed WHERE played_at < '2009-05-01'
+"""
+
+WRITE_PLAYS_TSV_SQL = f"""
+WITH {KEYED_ROWS}
+SELECT line_no, concat_ws(chr(9), user_id, played_at, artist_id, artist_name, track_id, track_name, track_key) AS line
+FROM keyed WHERE played_at < '2009-05-01'
+"""

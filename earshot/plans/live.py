@@ -121,3 +121,8 @@ SELECT strftime(s, '%Y-%m-%dT%H:%M:%SZ') AS window_start,
        track_key, count(*) AS plays
 FROM w GROUP BY s, track_key
 """
+
+# A first start with 'latest' on a topic nobody appends to delivers nothing.
+READ_EVENT_STREAM_LATEST_SQL = """
+SELECT "partition", "offset", ts, key, value FROM play_messages WHERE false
+"""

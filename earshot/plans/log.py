@@ -180,3 +180,24 @@ SELECT count(*) AS lines_read,
        count(*) FILTER (WHERE len(string_split(line, chr(9))) <> 6) AS lines_rejected
 FROM listen_log
 """
+
+_ISO_RE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
+
+PARSE_ISO_SQL = f"""
+WITH {LOG_ROWS}
+SELECT line_no, played_at,
+       CASE WHEN regexp_matches(played_at, '{_ISO_RE}')
+            THEN timezone('UTC', try_strptime(played_at, '%Y-%m-%dT%H:%M:%SZ')) END AS played_ts
+FROM log_rows
+"""
+
+FORMAT_ISO_SQL = f"""
+WITH {LOG_ROWS},
+t AS (
+  SELECT line_no, try_strptime(played_at, '%Y-%m-%dT%H:%M:%SZ') AS ts FROM log_rows
+  WHERE regexp_matches(played_at, '{_ISO_RE}')
+)
+SELECT line_no, strftime(date_trunc('minute', ts), '%Y-%m-%dT%H:%M:%SZ') AS minute_start,
+       strftime(date_trunc('minute', ts), '%H:%M') AS minute_label
+FROM t WHERE ts IS NOT NULL
+"""

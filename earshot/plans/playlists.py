@@ -110,3 +110,35 @@ a AS (
 SELECT op, count(*) FILTER (WHERE applied) AS applied, count(*) FILTER (WHERE NOT applied) AS ignored
 FROM a GROUP BY op
 """
+
+APPLY_PLAYLIST_CHANGES_SQL = """
+WITH last_delete AS (
+  SELECT playlist_id, max(change_id) AS last_delete FROM playlist_changes WHERE op = 'delete' GROUP BY playlist_id
+),
+candidates AS (
+  SELECT playlist_id, user_id, name, tracks, created_at, CAST(NULL AS BIGINT) AS change_id, 0 AS is_change
+  FROM playlists
+  UNION ALL
+  SELECT playlist_id, user_id, name, tracks, requested_at, change_id, 1
+  FROM playlist_changes WHERE op = 'insert'
+),
+alive AS (
+  SELECT c.* FROM candidates c LEFT JOIN last_delete d ON d.playlist_id = c.playlist_id
+  WHERE d.last_delete IS NULL OR (c.change_id IS NOT NULL AND c.change_id > d.last_delete)
+),
+creators AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY playlist_id ORDER BY is_change, change_id) AS rn FROM alive
+  ) WHERE rn = 1
+),
+adds AS (
+  SELECT a.playlist_id, flatten(list(a.tracks ORDER BY a.change_id)) AS added
+  FROM playlist_changes a JOIN creators c ON c.playlist_id = a.playlist_id
+  WHERE a.op = 'append' AND len(a.tracks) > 0 AND (c.change_id IS NULL OR a.change_id > c.change_id)
+  GROUP BY a.playlist_id
+)
+SELECT c.playlist_id, c.user_id, c.name,
+       CASE WHEN a.added IS NULL THEN c.tracks ELSE list_concat(coalesce(c.tracks, []::VARCHAR[]), a.added) END AS tracks,
+       c.created_at
+FROM creators c LEFT JOIN adds a ON a.playlist_id = c.playlist_id
+"""

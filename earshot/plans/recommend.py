@@ -205,3 +205,10 @@ INTERACTION_SUMMARY_SQL = f"""
 WITH {RATED_PAIRS}
 SELECT count(*) AS pairs, count(DISTINCT user_id) AS users, count(DISTINCT track_key) AS tracks FROM rated
 """
+
+USER_TOP_TRACKS_SQL = f"""
+WITH {RATED_PAIRS}
+SELECT track_key, plays FROM rated
+WHERE user_id = (SELECT min(user_id) FROM rated)
+ORDER BY plays DESC, track_key LIMIT 5
+"""

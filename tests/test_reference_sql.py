@@ -55,6 +55,18 @@ CASES = {
     "tumbling_track_counts": (live.tumbling_track_counts, live.TUMBLING_TRACK_COUNTS_SQL),
     "strict_log_report": (log.strict_log_report, log.STRICT_LOG_REPORT_SQL),
     "playlist_change_audit": (playlists.playlist_change_audit, playlists.PLAYLIST_CHANGE_AUDIT_SQL),
+    "parse_iso": (log.parse_iso, log.PARSE_ISO_SQL),
+    "format_iso": (log.format_iso, log.FORMAT_ISO_SQL),
+    "archive_history": (cohort.archive_history, cohort.ARCHIVE_HISTORY_SQL),
+    "write_plays_tsv": (cohort.write_plays_tsv, cohort.WRITE_PLAYS_TSV_SQL),
+    "top_tracks": (charts.top_tracks, charts.TOP_TRACKS_SQL),
+    "historical_stats": (charts.historical_stats, charts.HISTORICAL_STATS_SQL),
+    "write_collection": (charts.write_collection, charts.WRITE_COLLECTION_SQL),
+    "top_listeners_of_artist": (charts.top_listeners_of_artist, charts.TOP_LISTENERS_OF_ARTIST_SQL),
+    "track_labels": (catalog.track_labels, catalog.TRACK_LABELS_SQL),
+    "user_top_tracks": (recommend.user_top_tracks, recommend.USER_TOP_TRACKS_SQL),
+    "read_event_stream_latest": (live.read_event_stream_latest, live.READ_EVENT_STREAM_LATEST_SQL),
+    "apply_playlist_changes": (playlists.apply_playlist_changes, playlists.APPLY_PLAYLIST_CHANGES_SQL),
 }
 
 
