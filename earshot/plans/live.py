@@ -126,3 +126,48 @@ FROM w GROUP BY s, track_key
 READ_EVENT_STREAM_LATEST_SQL = """
 SELECT "partition", "offset", ts, key, value FROM play_messages WHERE false
 """
+
+# Each event lies in the five windows starting on the minutes (t - 4 min .. t];
+# a group's names are its smallest (artist, title) pair, NULL first.
+SLIDING_TRACK_COUNTS_SQL = f"""
+WITH d AS ({DECODE_EVENTS_SQL}),
+e AS (
+  SELECT track_key, artist_name, track_name, try_strptime(sent_at, '%Y-%m-%dT%H:%M:%SZ') AS t FROM d
+  WHERE regexp_matches(sent_at, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}Z$')
+),
+w AS (
+  SELECT date_trunc('minute', t) - k.range * INTERVAL 1 MINUTE AS s, track_key, artist_name, track_name
+  FROM e, range(5) k WHERE t IS NOT NULL
+),
+ranked AS (
+  SELECT *, count(*) OVER (PARTITION BY s, track_key) AS plays,
+         row_number() OVER (PARTITION BY s, track_key
+                            ORDER BY artist_name ASC NULLS FIRST, track_name ASC NULLS FIRST) AS rn
+  FROM w
+)
+SELECT strftime(s, '%Y-%m-%dT%H:%M:%SZ') AS window_start,
+       strftime(s + INTERVAL 5 MINUTE, '%Y-%m-%dT%H:%M:%SZ') AS window_end,
+       track_key, artist_name, track_name, plays
+FROM ranked WHERE rn = 1
+"""
+
+BATCH_LEADERS_SQL = f"""
+WITH c AS ({SLIDING_TRACK_COUNTS_SQL})
+SELECT * FROM c ORDER BY plays DESC, window_start, track_key NULLS FIRST LIMIT 3
+"""
+
+STREAM_UPDATES_SQL = f"""
+WITH c AS ({SLIDING_TRACK_COUNTS_SQL})
+SELECT 0 AS batch_id, * FROM c
+"""
+
+LIVE_WINDOW_COUNTS_SQL = f"""
+WITH c AS ({SLIDING_TRACK_COUNTS_SQL}),
+s AS (SELECT DISTINCT * FROM window_store)
+SELECT * FROM c
+UNION ALL
+SELECT s.window_start, s.window_end, s.track_key, s.artist_name, s.track_name, s.plays FROM s
+WHERE NOT EXISTS (
+  SELECT 1 FROM c WHERE c.window_start = s.window_start AND c.track_key IS NOT DISTINCT FROM s.track_key
+)
+"""

@@ -67,6 +67,10 @@ CASES = {
     "user_top_tracks": (recommend.user_top_tracks, recommend.USER_TOP_TRACKS_SQL),
     "read_event_stream_latest": (live.read_event_stream_latest, live.READ_EVENT_STREAM_LATEST_SQL),
     "apply_playlist_changes": (playlists.apply_playlist_changes, playlists.APPLY_PLAYLIST_CHANGES_SQL),
+    "sliding_track_counts": (live.sliding_track_counts, live.SLIDING_TRACK_COUNTS_SQL),
+    "batch_leaders": (live.batch_leaders, live.BATCH_LEADERS_SQL),
+    "stream_updates": (live.stream_updates, live.STREAM_UPDATES_SQL),
+    "live_window_counts": (live.live_window_counts, live.LIVE_WINDOW_COUNTS_SQL),
 }
 
 
