@@ -143,3 +143,20 @@ def test_subscription_latest_skips_present_records(spark, data_root, scratch):
     spark.createDataFrame(fresh, RECORDS).coalesce(1).write.mode("append").parquet(topic)
     assert run() == 2
     assert run() == 2
+
+
+def test_compaction_keeps_the_latest_rows(spark, scratch):
+    from earshot.streaming.store import compact_store
+
+    cols = "window_start string, window_end string, track_key string, artist_name string, track_name string, plays bigint"
+    store, compacted = f"{scratch}/store", f"{scratch}/compacted"
+    seed_store(spark.createDataFrame([("w1", "e1", "k", "A", "T", 1), ("w2", "e2", None, "A", "T", 2)], cols), store)
+    upsert_counts(spark.createDataFrame([("w1", "e1", "k", "A", "T", 5)], cols), store, 0)
+    upsert_counts(spark.createDataFrame([("w2", "e2", None, "B", "U", 7)], cols), store, 1)
+    compact_store(spark, store, compacted)
+    assert sorted(map(str, read_store(spark, compacted).collect())) == sorted(
+        map(str, read_store(spark, store).collect())
+    )
+    upsert_counts(spark.createDataFrame([("w1", "e1", "k", "A", "T", 6)], cols), compacted, 0)
+    got = {(r.window_start, r.track_key): r.plays for r in read_store(spark, compacted).collect()}
+    assert got == {("w1", "k"): 6, ("w2", None): 7}
