@@ -160,3 +160,40 @@ def test_compaction_keeps_the_latest_rows(spark, scratch):
     upsert_counts(spark.createDataFrame([("w1", "e1", "k", "A", "T", 6)], cols), compacted, 0)
     got = {(r.window_start, r.track_key): r.plays for r in read_store(spark, compacted).collect()}
     assert got == {("w1", "k"): 6, ("w2", None): 7}
+
+
+def test_encoded_live_plays_parse_back_to_their_fields(spark, data_root):
+    from earshot.plans.live import encode_events as encode_job
+    from earshot.plans.tables import keyed_rows
+
+    data_dir = f"{data_root}/odd"
+    rows = {r.line_no: r for r in keyed_rows(spark, data_dir).filter("played_at >= '2009-05-01'").collect()}
+    encoded = encode_job(spark, data_dir).collect()
+    assert len(encoded) == len(rows)
+    for e in encoded:
+        src = rows[e.line_no]
+        obj = json.loads(bytes(e.value).decode("utf-8"))
+        assert bytes(e.key).decode("utf-8") == src.user_id
+        assert obj == {
+            "user_id": src.user_id, "played_at": src.played_at, "sent_at": src.played_at,
+            "artist_name": src.artist_name, "track_name": src.track_name, "track_key": src.track_key,
+        }
+
+
+def test_published_offsets_follow_replay_order(spark, data_root, scratch):
+    from earshot.operators import cohort as co
+    from earshot.plans.tables import keyed_rows
+    from earshot.streaming.events import publish_events
+
+    replay = co.order_for_replay(co.live_rows(keyed_rows(spark, f"{data_root}/odd")))
+    publish_events(encode_events(replay), f"{scratch}/topic")
+    landed = spark.read.parquet(f"{scratch}/topic").collect()
+    assert sorted(r.replay_pos for r in landed) == list(range(1, len(landed) + 1))
+    by_partition, partition_of = {}, {}
+    for r in landed:
+        by_partition.setdefault(r.partition, []).append((r.offset, r.replay_pos))
+        assert partition_of.setdefault(bytes(r.key), r.partition) == r.partition
+    for items in by_partition.values():
+        items.sort()
+        assert [o for o, _ in items] == list(range(len(items)))
+        assert [p for _, p in items] == sorted(p for _, p in items)
