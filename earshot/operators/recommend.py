@@ -123,8 +123,17 @@ def train_als(
     reg: float = 0.1,
     alpha: float = 1.0,
     seed: int = 42,
+    blocks: int | None = None,
 ) -> ALSModel:
-    """Fit implicit-feedback ALS on ``user_idx, track_idx, rating``."""
+    """Fit implicit-feedback ALS on ``user_idx, track_idx, rating``.
+
+    ``blocks`` sets the number of user and of item blocks, which bounds the
+    parallelism of each half-iteration; by default it follows the cluster's
+    default parallelism (MLlib's own default of 10 would leave a large
+    cluster idle).
+    """
+    if blocks is None:
+        blocks = max(10, ratings.sparkSession.sparkContext.defaultParallelism)
     als = ALS(
         userCol="user_idx",
         itemCol="track_idx",
@@ -136,6 +145,8 @@ def train_als(
         alpha=alpha,
         seed=seed,
         coldStartStrategy="drop",
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
     )
     return als.fit(ratings)
 

@@ -30,6 +30,9 @@ from earshot.streaming.windows import (
 log = logging.getLogger(__name__)
 
 TRIGGER_EVERY = "10 seconds"
+# Rows per written file of a micro-batch: small batches become one file
+# instead of one per state partition.
+ROWS_PER_FILE = 1_000_000
 
 
 def live_counts(
@@ -47,13 +50,18 @@ def live_counts(
 def store_sink(store: str, leaders: int = 3):
     """The ``foreachBatch`` function: upsert the changed rows, log the leaders.
 
-    The batch is persisted so the upsert and the leader report read it once.
+    The batch is persisted so the count, the upsert and the leader report
+    read it once; an empty batch writes nothing.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            if upsert_counts(batch, store, batch_id):
+            rows = batch.count()
+            if rows == 0:
+                return
+            files = max(1, -(-rows // ROWS_PER_FILE))
+            if upsert_counts(batch.coalesce(files), store, batch_id):
                 for row in batch_leaders(batch, leaders).collect():
                     log.info(
                         "batch %d [%s -> %s] %s - %s: %d",
