@@ -70,7 +70,7 @@ def test_delete_then_insert_makes_a_new_playlist(spark):
 
 
 def replay(table_rows, change_rows):
-    """Apply the changes one at a time, as the job's contract describes."""
+    """Apply the changes one at a time, in change_id order, the slow obvious way."""
     state = {r.playlist_id: r.asDict() for r in table_rows}
     for c in sorted(change_rows, key=lambda r: r.change_id):
         pid = c.playlist_id
