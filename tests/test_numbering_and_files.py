@@ -99,3 +99,24 @@ def test_file_readers_strict_and_positional(spark, scratch):
     assert "Open\tsesame" in {r._c3 for r in quoted.collect()}
     unquoted = read_positional(spark, f"{scratch}/log")
     assert '"Open' in {r._c3 for r in unquoted.collect()}
+
+
+def test_hot_group_is_spread_over_partitions(spark):
+    from earshot.operators.numbering import sorted_frozen
+
+    # One group holds nine tenths of the rows.
+    df = spark.range(0, 20000, numPartitions=8).select(
+        F.when(F.col("id") % 10 == 0, F.lit(1)).otherwise(F.lit(0)).alias("g"), F.col("id").alias("v")
+    )
+    # Small slices are merged by adaptive execution; keep them apart here so the
+    # range split itself shows.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        frozen = sorted_frozen(df, ["g", "v"])
+        slices = frozen.filter("g = 0").select("_pid").distinct().count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert slices > 1
+    numbered = number_rows(df, ["v"], groups=["g"], name="pos")
+    hot = sorted(r.pos for r in numbered.filter("g = 0").collect())
+    assert hot == list(range(1, 18001))
