@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 PLAYLIST_COLUMNS = ("playlist_id", "user_id", "name", "tracks", "created_at")
-OPS = ("insert", "append", "delete")
 
 
 def find_playlists(table: DataFrame, user_id: str | None = None, playlist_id: str | None = None) -> DataFrame:
