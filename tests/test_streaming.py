@@ -197,3 +197,21 @@ def test_published_offsets_follow_replay_order(spark, data_root, scratch):
         items.sort()
         assert [o for o, _ in items] == list(range(len(items)))
         assert [p for _, p in items] == sorted(p for _, p in items)
+
+
+def test_repeating_trigger_keeps_the_store_current(spark, scratch):
+    from earshot.streaming.events import read_event_stream
+    from earshot.streaming.live import start_live_counts
+
+    topic, store, ckpt = f"{scratch}/topic", f"{scratch}/store", f"{scratch}/ckpt"
+    _publish(spark, topic, [_record(0, "2026-03-14T10:00:30Z")])
+    records = read_event_stream(spark, topic, "earliest", checkpoint=ckpt)
+    query = start_live_counts(records, store, ckpt, trigger_every="1 second")
+    try:
+        query.processAllAvailable()
+        _publish(spark, topic, [_record(1, "2026-03-14T10:00:40Z")])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    final = {r.window_start[11:16]: r.plays for r in read_store(spark, store).collect()}
+    assert final == {"09:56": 2, "09:57": 2, "09:58": 2, "09:59": 2, "10:00": 2}
