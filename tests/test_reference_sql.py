@@ -80,3 +80,19 @@ def test_matches_reference_sql(spark, data_root, folder, name):
     job, sql = CASES[name]
     data_dir = f"{data_root}/{folder}"
     assert_same(job(spark, data_dir), sql, data_dir)
+
+
+TIME_SENSITIVE = ["parse_iso", "format_iso", "hour_of_day", "tumbling_track_counts",
+                  "sliding_track_counts", "live_window_counts", "plays_by_hour"]
+
+
+@pytest.mark.parametrize("name", TIME_SENSITIVE)
+def test_results_do_not_depend_on_the_session_zone(spark, data_root, name):
+    job, sql = CASES[name]
+    data_dir = f"{data_root}/sf0.01"
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same(job(spark, data_dir), sql, data_dir)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
