@@ -73,13 +73,28 @@ def read_json_array(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).option("multiLine", True).json(path)
 
 
-def write_collection(df: DataFrame, target: str, mode: str = "overwrite", fmt: str = "parquet") -> None:
-    """Write rows to a store; one overwrite followed by appends reruns cleanly."""
-    df.write.format(fmt).mode(mode).save(target)
+def write_collection(
+    df: DataFrame, target: str | None, mode: str = "overwrite", fmt: str = "parquet", options: dict | None = None
+) -> None:
+    """Write rows to a store; one overwrite followed by appends reruns cleanly.
+
+    ``fmt`` is any Spark data source (Parquet folders by default; a connector
+    such as a document store takes its connection settings in ``options``
+    and may need no ``target``).
+    """
+    writer = df.write.format(fmt).mode(mode).options(**(options or {}))
+    if target is None:
+        writer.save()
+    else:
+        writer.save(target)
 
 
-def read_collection(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFrame:
-    return spark.read.format(fmt).load(target)
+def read_collection(
+    spark: SparkSession, target: str | None, fmt: str = "parquet", options: dict | None = None
+) -> DataFrame:
+    """Read a store written by :func:`write_collection`."""
+    reader = spark.read.format(fmt).options(**(options or {}))
+    return reader.load() if target is None else reader.load(target)
 
 
 class DuplicateKeyError(ValueError):
@@ -97,7 +112,7 @@ def check_unique(df: DataFrame, key: Sequence[str]) -> None:
 
 
 def replace_collection(
-    df: DataFrame, target: str, key: Sequence[str], fmt: str = "parquet"
+    df: DataFrame, target: str | None, key: Sequence[str], fmt: str = "parquet", options: dict | None = None
 ) -> None:
     """Fully refresh a keyed store: check key uniqueness, then overwrite.
 
@@ -105,7 +120,7 @@ def replace_collection(
     keeps its earlier content.
     """
     check_unique(df, key)
-    write_collection(df, target, "overwrite", fmt)
+    write_collection(df, target, "overwrite", fmt, options)
 
 
 def archive(df: DataFrame, uri: str, fmt: str = "parquet") -> DataFrame:

@@ -91,7 +91,7 @@ def publish_events(
 
 def read_event_stream(
     spark: SparkSession,
-    source: str,
+    source: str | None,
     starting: str = "latest",
     fmt: str = "parquet",
     checkpoint: str | None = None,
@@ -102,7 +102,8 @@ def read_event_stream(
 
     ``starting='earliest'`` delivers every record; ``'latest'`` skips records
     present at the query's first start.  For Kafka this is
-    ``startingOffsets``.  For the file topic, the first start stores its start
+    ``startingOffsets`` and ``source`` is unused (the broker and topic go in
+    ``options``).  For the file topic (a folder), the first start stores its start
     time under ``checkpoint``, and only records appended after it (``ts``
     later than it) are delivered, on this and every later start.  After a
     restart the checkpoint resumes from the last processed records either way.
