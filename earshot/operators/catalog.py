@@ -91,7 +91,11 @@ def catalog_audit(unioned: DataFrame, first: DataFrame | None = None) -> DataFra
         F.count(F.lit(1)).alias("lines_read"),
         F.count_if(~kept).alias("lines_rejected"),
     )
-    first = first_spellings(unioned) if first is None else first
+    if first is None:
+        # Only each key's first source is needed: a hash aggregate of ints.
+        first = unioned.filter(kept).groupBy("track_key").agg(
+            F.min("source_rank").alias("source_rank")
+        )
     tracks = first.select(
         F.struct(
             F.count_if(F.col("source_rank") == HISTORY_RANK).alias("history"),
