@@ -38,6 +38,19 @@ def union_sources(history: DataFrame, live: DataFrame | None = None) -> DataFram
     )
 
 
+def ranked_sources(plays: DataFrame, cutoff: str) -> DataFrame:
+    """History and live plays of one log in a single pass, with the reading order.
+
+    Equal to ``union_sources(history_rows(plays), live_rows(plays))`` when every
+    play has a time text: the split is a per-row label, so the log is scanned
+    once instead of once per source.
+    """
+    is_history = F.col("played_at") < F.lit(cutoff)
+    return plays.withColumn(
+        "source_rank", F.when(is_history, F.lit(HISTORY_RANK)).otherwise(F.lit(LIVE_RANK))
+    ).withColumn("order_time", F.when(is_history, F.lit("")).otherwise(F.col("played_at")))
+
+
 def number_sources(unioned: DataFrame) -> DataFrame:
     """``pos`` from 1 within each source, in reading order."""
     return number_rows(unioned, ["order_time", "line_no"], groups=["source_rank"], name="pos")

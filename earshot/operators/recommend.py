@@ -55,9 +55,13 @@ def restrict_to_shared(pairs: DataFrame, shared: DataFrame) -> DataFrame:
     )
 
 
-def rated_pairs(plays: DataFrame, min_listeners: int = 2) -> DataFrame:
-    """``user_id, track_key, plays, rating`` over shared tracks."""
-    pairs = user_track_counts(plays)
+def rated_pairs(plays: DataFrame, min_listeners: int = 2, pairs: DataFrame | None = None) -> DataFrame:
+    """``user_id, track_key, plays, rating`` over shared tracks.
+
+    ``pairs`` are :func:`user_track_counts` of ``plays`` when already
+    materialised; both the listener count and the filter read them.
+    """
+    pairs = user_track_counts(plays) if pairs is None else pairs
     shared = shared_tracks(track_listeners(pairs), min_listeners)
     kept = restrict_to_shared(pairs, shared)
     return kept.withColumn("rating", implicit_rating("plays"))

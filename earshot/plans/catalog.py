@@ -29,9 +29,8 @@ CATALOG_SCHEMA = "track_key STRING, artist_name STRING, track_name STRING"
 
 
 def catalog_inputs(spark: SparkSession, data_dir: str, cutoff: str = co.DEFAULT_CUTOFF) -> DataFrame:
-    """History then live keyed log rows, with their reading order."""
-    rows = keyed_rows(spark, data_dir)
-    return cat.union_sources(co.history_rows(rows, cutoff), co.live_rows(rows, cutoff))
+    """History then live keyed log rows, with their reading order, in one scan."""
+    return cat.ranked_sources(keyed_rows(spark, data_dir), cutoff)
 
 
 def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,9 +113,7 @@ def track_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_catalog(spark: SparkSession, data_dir: str, **cohort_args) -> DataFrame:
     """The catalog of the drawn cohort's plays, exported and stored."""
     rows = draw_cohort(spark, data_dir, **cohort_args)
-    inputs = cat.union_sources(
-        rows.filter(F.col("segment") == co.HISTORY), rows.filter(F.col("segment") == co.LIVE)
-    )
+    inputs = cat.ranked_sources(rows, cohort_args.get("cutoff", co.DEFAULT_CUTOFF))
     return publish_catalog(
         cat.build_catalog(inputs).checkpoint(eager=True),
         new_location(spark, "cohort-catalog-json"),

@@ -34,10 +34,12 @@ def now_iso() -> str:
 def ratings_of(plays: DataFrame, min_listeners: int = MIN_LISTENERS) -> tuple[DataFrame, DataFrame]:
     """The rating table and its id dictionary.
 
-    The rated pairs are checkpointed: both the dictionary and the rating
-    table read them, so the plays are aggregated once.
+    The play counts per pair are checkpointed, so the plays are scanned and
+    aggregated once; the listener counts, the shared-track filter, the
+    dictionary and the rating table all read the (much smaller) pairs.
     """
-    rated = rec.rated_pairs(plays, min_listeners).checkpoint(eager=True)
+    pairs = rec.user_track_counts(plays).checkpoint(eager=True)
+    rated = rec.rated_pairs(plays, min_listeners, pairs=pairs)
     dictionary = rec.index_ids(rated)
     return rec.build_ratings(rated, dictionary), dictionary
 
