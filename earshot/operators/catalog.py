@@ -118,16 +118,15 @@ def catalog_audit(unioned: DataFrame, first: DataFrame | None = None) -> DataFra
     sources = spark.createDataFrame(
         [("history", HISTORY_RANK), ("live", LIVE_RANK)], "source string, source_rank int"
     )
-    # At most two rows, one per source.
-    return (
-        sources.join(F.broadcast(reads), "source_rank", "left")
-        .select(
-            "source",
-            F.coalesce("lines_read", F.lit(0)).cast("bigint").alias("lines_read"),
-            F.coalesce("lines_rejected", F.lit(0)).cast("bigint").alias("lines_rejected"),
-            F.when(F.col("source_rank") == HISTORY_RANK, tracks["history"])
-            .otherwise(tracks["overall"])
-            .cast("bigint")
-            .alias("tracks_so_far"),
-        )
+    # At most two rows, one per source.  The scalar is bound to a column once
+    # so that both of its fields read one subquery.
+    joined = sources.join(F.broadcast(reads), "source_rank", "left").withColumn("_tracks", tracks)
+    return joined.select(
+        "source",
+        F.coalesce("lines_read", F.lit(0)).cast("bigint").alias("lines_read"),
+        F.coalesce("lines_rejected", F.lit(0)).cast("bigint").alias("lines_rejected"),
+        F.when(F.col("source_rank") == HISTORY_RANK, F.col("_tracks.history"))
+        .otherwise(F.col("_tracks.overall"))
+        .cast("bigint")
+        .alias("tracks_so_far"),
     )

@@ -157,10 +157,12 @@ def cohort_summary(
         )
     ).scalar()
     spark = lines.sparkSession
-    return spark.range(1).select(
-        users["seen"].cast("bigint").alias("users_seen"),
-        users["eligible"].cast("bigint").alias("users_eligible"),
-        F.least(users["eligible"], F.lit(n)).cast("bigint").alias("users_chosen"),
-        rows["history"].cast("bigint").alias("history_rows"),
-        rows["live"].cast("bigint").alias("live_rows"),
+    # Each scalar is bound to a column once, so its fields read one subquery.
+    one = spark.range(1).select(users.alias("_u"), rows.alias("_r"))
+    return one.select(
+        F.col("_u.seen").cast("bigint").alias("users_seen"),
+        F.col("_u.eligible").cast("bigint").alias("users_eligible"),
+        F.least(F.col("_u.eligible"), F.lit(n)).cast("bigint").alias("users_chosen"),
+        F.col("_r.history").cast("bigint").alias("history_rows"),
+        F.col("_r.live").cast("bigint").alias("live_rows"),
     )
