@@ -164,7 +164,10 @@ def stats_parts(plays: DataFrame, n: int = 10, counts: DataFrame | None = None)
 def historical_stats(plays: DataFrame, n: int = 10) -> DataFrame:
     """Top artists, top tracks and plays per hour as one tagged table.
 
-    The three branches share one aggregate; Spark reuses its shuffle.
+    Lazily, Spark pushes each branch's type filter into the shared aggregate,
+    so each branch counts only its own chart from its own scan.  Jobs that
+    need all three once should checkpoint :func:`chart_counts` and pass it to
+    :func:`stats_parts`, as the statistics job does, to scan the plays once.
     """
     parts = stats_parts(plays, n)
     out = parts[0]
