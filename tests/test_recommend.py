@@ -75,3 +75,21 @@ def test_als_result_properties(spark, data_root):
 def test_no_ratings_give_no_rows(spark):
     plays = spark.createDataFrame([("u1", "k", "A", "T")], "user_id string, track_key string, artist_name string, track_name string")
     assert recommend(plays.filter(F.lit(False))).count() == 0
+
+
+def test_factors_and_candidate_pools(spark, data_root):
+    from earshot.plans import recommend as plan
+
+    data_dir = f"{data_root}/sf0.01"
+    ratings, dictionary = ratings_of(history(spark, data_dir))
+    users = ratings.select("user_idx").distinct().count()
+    tracks = ratings.select("track_idx").distinct().count()
+    factors = plan.train_als(spark, data_dir).collect()
+    assert sum(r.kind == "user" for r in factors) == users
+    assert sum(r.kind == "track" for r in factors) == tracks
+    assert all(len(r.features) == 10 for r in factors)
+    pools = plan.candidate_tracks(spark, data_dir).groupBy("user_idx").agg(
+        F.count(F.lit(1)).alias("n"), F.countDistinct("track_idx").alias("d")
+    ).collect()
+    assert len(pools) == users
+    assert all(r.n == r.d == min(1010, tracks) for r in pools)
