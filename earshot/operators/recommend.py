@@ -132,12 +132,14 @@ def train_als(
     """Fit implicit-feedback ALS on ``user_idx, track_idx, rating``.
 
     ``blocks`` sets the number of user and of item blocks, which bounds the
-    parallelism of each half-iteration; by default it follows the cluster's
-    default parallelism (MLlib's own default of 10 would leave a large
-    cluster idle).
+    parallelism of each half-iteration.  By default it follows the size of
+    the ratings (their partition count, which adaptive execution scales with
+    the data), capped at twice the cluster's parallelism: MLlib's fixed
+    default of 10 would leave a large cluster idle and over-split small input.
     """
     if blocks is None:
-        blocks = max(10, ratings.sparkSession.sparkContext.defaultParallelism)
+        cores = ratings.sparkSession.sparkContext.defaultParallelism
+        blocks = max(2, min(ratings.rdd.getNumPartitions(), 2 * cores))
     als = ALS(
         userCol="user_idx",
         itemCol="track_idx",
