@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from earshot.storage import checkpoint_root
 
-_PID = "_pid"
-_ROW = "_row"
+PID = "_slice_id"
+ROW = "_slice_row"
 
 
 def _as_col(c: Column | str) -> Column:
@@ -29,14 +29,14 @@ def _as_col(c: Column | str) -> Column:
 def sorted_frozen(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Range-partition and sort by ``order``, tag partition and row ids, checkpoint.
 
-    The result's partitions hold consecutive slices of the order; ``_pid`` is
-    the slice index and ``_row`` grows by one per row inside a slice.
+    The result's partitions hold consecutive slices of the order; ``PID`` is
+    the slice index and ``ROW`` grows by one per row inside a slice.
     """
     checkpoint_root(df.sparkSession)
     cols = [_as_col(c) for c in order]
     ranged = df.repartitionByRange(*cols).sortWithinPartitions(*cols)
-    tagged = ranged.withColumn(_PID, F.spark_partition_id()).withColumn(
-        _ROW, F.monotonically_increasing_id()
+    tagged = ranged.withColumn(PID, F.spark_partition_id()).withColumn(
+        ROW, F.monotonically_increasing_id()
     )
     return tagged.checkpoint(eager=True)
 
@@ -57,24 +57,24 @@ def number_rows(
     """
     group_cols = list(groups)
     frozen = sorted_frozen(df, [*group_cols, *order])
-    counts = frozen.groupBy(_PID, *group_cols).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(_ROW).alias("_first")
+    counts = frozen.groupBy(PID, *group_cols).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(ROW).alias("_first")
     )
-    before = Window.partitionBy(*group_cols).orderBy(_PID).rowsBetween(
+    before = Window.partitionBy(*group_cols).orderBy(PID).rowsBetween(
         Window.unboundedPreceding, -1
     )
     offsets = counts.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     if group_cols:
-        cond = [frozen[_PID] == offsets[_PID]] + [
+        cond = [frozen[PID] == offsets[PID]] + [
             frozen[g].eqNullSafe(offsets[g]) for g in group_cols
         ]
-        joined = frozen.join(offsets, cond, "inner").drop(offsets[_PID])
+        joined = frozen.join(offsets, cond, "inner").drop(offsets[PID])
         for g in group_cols:
             joined = joined.drop(offsets[g])
     else:
         # One row per partition: bounded by the partition count.
-        joined = frozen.join(F.broadcast(offsets), _PID, "inner")
+        joined = frozen.join(F.broadcast(offsets), PID, "inner")
     numbered = joined.withColumn(
-        name, (F.col(_ROW) - F.col("_first") + F.col("_before") + F.lit(start)).cast("bigint")
+        name, (F.col(ROW) - F.col("_first") + F.col("_before") + F.lit(start)).cast("bigint")
     )
     return numbered.select(*df.columns, name)

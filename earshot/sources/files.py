@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.operators.numbering import sorted_frozen
+from earshot.operators.numbering import PID, ROW, sorted_frozen
 from earshot.sources.log import tsv_line
 
 
@@ -49,19 +49,17 @@ def write_json_array(df: DataFrame, path: str, key: str, columns: Sequence[str])
     text unescaped and escapes quotes and control characters.
     """
     frozen = sorted_frozen(df.select(*columns), [key])
-    bounds = frozen.groupBy("_pid").agg(
-        F.min("_row").alias("_first"), F.max("_row").alias("_last")
-    )
+    bounds = frozen.groupBy(PID).agg(F.min(ROW).alias("_first"), F.max(ROW).alias("_last"))
     obj = F.to_json(F.struct(*[F.col(c) for c in columns]))
     text = F.concat(
-        F.when(F.col("_row") == F.col("_first"), F.lit("[\n")).otherwise(F.lit("")),
+        F.when(F.col(ROW) == F.col("_first"), F.lit("[\n")).otherwise(F.lit("")),
         obj,
-        F.when(F.col("_row") == F.col("_last"), F.lit("\n]")).otherwise(F.lit(",")),
+        F.when(F.col(ROW) == F.col("_last"), F.lit("\n]")).otherwise(F.lit(",")),
     )
     # One row per partition: bounded by the partition count.  A broadcast join
     # streams the sorted slices through unchanged, so each slice is written as
     # one file with its rows in key order.
-    lines = frozen.join(F.broadcast(bounds), "_pid").select(text.alias("line"))
+    lines = frozen.join(F.broadcast(bounds), PID).select(text.alias("line"))
     write_lines(lines, path)
 
 

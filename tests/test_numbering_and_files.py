@@ -102,7 +102,7 @@ def test_file_readers_strict_and_positional(spark, scratch):
 
 
 def test_hot_group_is_spread_over_partitions(spark):
-    from earshot.operators.numbering import sorted_frozen
+    from earshot.operators.numbering import PID, sorted_frozen
 
     # One group holds nine tenths of the rows.
     df = spark.range(0, 20000, numPartitions=8).select(
@@ -113,7 +113,7 @@ def test_hot_group_is_spread_over_partitions(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         frozen = sorted_frozen(df, ["g", "v"])
-        slices = frozen.filter("g = 0").select("_pid").distinct().count()
+        slices = frozen.filter("g = 0").select(PID).distinct().count()
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert slices > 1
