@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.llm.exact_dedup import exact_duplicates
+from earshot.llm.simhash import near_duplicates
 from earshot.llm.substring_dedup import remove_repeated_passages
 
 
@@ -20,3 +22,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without the words of 20-word windows that also start earlier."""
     kept = remove_repeated_passages(_table(spark, data_dir, "documents"), width=20)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose fingerprints of 3-word shingles differ in two bits or fewer."""
+    return near_duplicates(_table(spark, data_dir, "documents"), shingle=3, most=2)
+
+
+def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents with equal texts, and the one that stays of each."""
+    return exact_duplicates(_table(spark, data_dir, "documents"))
