@@ -6,9 +6,13 @@ conversation, with digests of what the operator made, so that two runs compare c
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.llm.bpe import decode, encode
+from earshot.llm.decontaminate import benchmark_hits
 from earshot.llm.exact_dedup import exact_duplicates
 from earshot.llm.simhash import near_duplicates
 from earshot.llm.substring_dedup import remove_repeated_passages
@@ -32,3 +36,28 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents with equal texts, and the one that stays of each."""
     return exact_duplicates(_table(spark, data_dir, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document stand in a 10-word window of a benchmark item, and of which."""
+    hits = benchmark_hits(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), width=10)
+    return hits.select(
+        "doc_id",
+        "n_words",
+        F.size("hits").cast("bigint").alias("n_hit"),
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.size("hits") > 0).alias("contaminated"),
+    )
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Documents encoded with a byte-pair vocabulary (by default from ``TOKENIZER_DIR``) and decoded."""
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = decode(encode(_table(spark, data_dir, "documents"), vocabulary), vocabulary)
+    return texts.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )

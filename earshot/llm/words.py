@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 17
 _BASE = 0x9E3779B97F4A7C17
 _PRIMES = (0xD6E8FEB86659FD93, 0xC2B2AE3D27D4EB4F)
 
@@ -70,7 +71,7 @@ class Words:
         starts, ends, hashes, at = [], [], [], 0
         while at < len(raw) - 1:
             # A piece ends at a separator, so that no word is cut.
-            to = min(at + SLICE_BYTES, len(raw) - 1)
+            to = min(at + PIECE_BYTES, len(raw) - 1)
             while not breaks[raw[to]]:
                 to += 1
             piece = raw[at : to + 1]
