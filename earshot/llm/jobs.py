@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from earshot.llm.bpe import decode, encode
 from earshot.llm.decontaminate import benchmark_hits
 from earshot.llm.exact_dedup import exact_duplicates
+from earshot.llm.license_scan import find_licences
+from earshot.llm.secret_scan import find_secrets
 from earshot.llm.simhash import near_duplicates
 from earshot.llm.substring_dedup import remove_repeated_passages
 
@@ -61,3 +63,39 @@ def encoded_documents(spark: SparkSession, data_dir: str, vocabulary: str | None
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assigned passwords, access keys and other secrets of each document, as ``kind:start:end``."""
+    found = find_secrets(_table(spark, data_dir, "documents"))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("spans", lambda s: s["kind"].isin("assign", "access", "hex"))
+    return found.select(
+        "doc_id",
+        count("assign").alias("n_assign"),
+        count("access").alias("n_access"),
+        count("hex").alias("n_hex"),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def licences_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence labels of each document; the ``base`` columns cover the three commonest notices."""
+    base = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+    found = find_licences(_table(spark, data_dir, "documents"))
+    found = found.withColumn("base", F.filter("notices", lambda n: n["phrase"].isin(*base)))
+    place = F.transform("base", lambda n: n["word"])
+    label = F.create_map(*[F.lit(x) for pair in base.items() for x in pair])
+    labels = F.array_sort(F.array_distinct(F.transform("base", lambda n: label[n["phrase"]])))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("bigint").alias("n_base"),
+        F.array_min(place).alias("first_word"),
+        F.array_max(place).alias("last_word"),
+        F.array_join(labels, ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        F.col("freedom").alias("score"),
+    )
