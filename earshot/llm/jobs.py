@@ -18,6 +18,7 @@ from earshot.llm.license_scan import find_licences
 from earshot.llm.secret_scan import find_secrets
 from earshot.llm.simhash import near_duplicates
 from earshot.llm.substring_dedup import remove_repeated_passages
+from earshot.llm.toxicity import learn, score_toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -99,3 +100,13 @@ def licences_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_join("labels", ",").alias("labels"),
         F.col("freedom").alias("score"),
     )
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of each document; one in five is held out from the labels that it learns from."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = learn(docs, _table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence"
+    )

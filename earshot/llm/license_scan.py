@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.words import NOT_ALNUM, slices, text_bytes
+from earshot.llm.words import plain_words, slices, text_bytes
 
 TAG = "spdx license identifier"
 RESERVED, UNKNOWN, COPYLEFT, PERMISSIVE = 0.0, 0.5, 0.6, 1.0
@@ -47,8 +47,6 @@ FREEDOM = {
 
 BINDS = {"or": 1, "and": 2, "with": 3}
 TOKEN = re.compile(r"[()]|[A-Za-z0-9.+:-]+")
-_LOWER = bytes(range(256)).lower()
-_NORMAL = bytes(32 if NOT_ALNUM[b] else b for b in _LOWER)
 
 
 @dataclass
@@ -118,7 +116,7 @@ def phrase_automaton() -> ahocorasick.Automaton:
 
 def notices(text: bytes, automaton: ahocorasick.Automaton) -> tuple[int, list[tuple[int, str]], Terms]:
     """Number of words, (first word, phrase) of each notice, and the terms of all together."""
-    words = text.translate(_NORMAL).split()
+    words = plain_words(text)
     line = f" {b' '.join(words).decode()} "
     found, expressions, at, word = [], [], 0, 0
     for last, phrase in automaton.iter(line):

@@ -93,6 +93,14 @@ class Words:
         return len(self.hash)
 
 
+_NORMAL = bytes(32 if NOT_ALNUM[b] else b for b in bytes(range(256)).lower())
+
+
+def plain_words(text: bytes) -> list[bytes]:
+    """Words of lower-case ASCII letters, digits and non-ASCII characters."""
+    return text.translate(_NORMAL).split()
+
+
 def text_bytes(column: pa.Array) -> list[bytes]:
     """UTF-8 bytes of each text; null counts as empty."""
     return [t or b"" for t in column.cast(pa.binary()).to_pylist()]
