@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from earshot.llm.bpe import decode, encode
 from earshot.llm.decontaminate import benchmark_hits
 from earshot.llm.exact_dedup import exact_duplicates
+from earshot.llm import language_id
 from earshot.llm.license_scan import find_licences
 from earshot.llm.secret_scan import find_secrets
 from earshot.llm.simhash import near_duplicates
@@ -110,3 +111,23 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence"
     )
+
+
+def languages_of_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of each web page and each document, with one model for both.
+
+    Pages bring their markup's language and their host.  Documents have their source for a host;
+    their own ``lang`` column teaches the model and is no evidence.
+    """
+    docs, pages = _table(spark, data_dir, "documents"), _table(spark, data_dir, "pages")
+    profiles = language_id.learn(docs)
+    markup = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&#?\w+;"
+    pages = pages.select(
+        F.col("page_id").alias("doc_id"),
+        F.regexp_replace("html", markup, " ").alias("text"),
+        F.regexp_extract("html", r"""(?is)<html\b[^>]*?\blang\s*=\s*["']?([a-z-]+)""", 1).alias("declared"),
+        F.regexp_extract("url", r"(?i)^[a-z]+://([^/:?#]+)", 1).alias("host"),
+    )
+    of_pages = language_id.identify(pages, profiles).withColumnRenamed("doc_id", "page_id")
+    of_documents = language_id.identify(docs.select("doc_id", "text", F.col("source").alias("host")), profiles)
+    return of_documents.unionByName(of_pages, allowMissingColumns=True)
