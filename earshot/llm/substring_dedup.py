@@ -159,10 +159,6 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.R
             yield pa.record_batch([ids, _int64(windows.name[once]), _int64(windows.around[once])], ["doc_id", "name", "around"])
 
 
-def _window_hashes(words: Words, start: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    return range_hashes(words.hash, start, start + width, 0), range_hashes(words.hash, start, start + width, 1)
-
-
 def _window_rows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part, _, words in _read(_with_notes(batch, "unsettled")):
@@ -170,7 +166,9 @@ def _window_rows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.R
             wanted = _listed(windows.name, windows.text, _lists(part, "unsettled"))
             start = windows.start[wanted[windows.group]]
             ids = part.column("doc_id").take(pa.array(words.text[start]))
-            yield pa.record_batch([ids, *map(_int64, _window_hashes(words, start, width))], ["doc_id", "h0", "h1"])
+            h0, h1 = (range_hashes(words.hash, start, start + width, lane) for lane in (0, 1))
+            # 96 bits tell the windows of any collection apart.
+            yield pa.record_batch([ids, _int64(h0), pa.array((h1 >> np.uint64(32)).astype(np.uint32).view(np.int32))], ["doc_id", "h0", "h1"])
 
 
 def _kept_rows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -179,7 +177,7 @@ def _kept_rows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Rec
             for part, texts, words in _read(_with_notes(batch, "settled", settled)):
                 start = window_starts(words, width)
                 text = words.text[start]
-                hashes, _ = _window_hashes(words, start, width)
+                hashes = range_hashes(words.hash, start, start + width, 0)
                 repeated = np.ones(len(start), bool)
                 _, once = np.unique(hashes ^ mix(text.astype(np.uint64)), return_index=True)
                 repeated[once] = False
@@ -219,20 +217,17 @@ def remove_repeated_passages(docs: DataFrame, width: int = 20) -> DataFrame:
         return frame.mapInArrow(lambda batches: function(batches, width), schema)
 
     anchors = on_texts(_anchor_rows, docs, "doc_id bigint, name bigint, around bigint").where("doc_id IS NOT NULL")
-    shared = (
-        anchors.groupBy("name")
-        .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), (F.min("around") == F.max("around")).alias("agree"))
-        .where("first < last")
-    )
+    # The first document is enough to tell a repeat, and keeps the rows of these large counts short.
+    names = anchors.groupBy("name").agg(F.min("doc_id").alias("first"), (F.min("around") == F.max("around")).alias("agree"))
     notes = (
-        anchors.join(shared, "name")
+        anchors.join(names, "name")
         .where("NOT agree OR doc_id > first")
         .groupBy("doc_id")
         .agg(F.collect_set(F.expr("IF(agree, name, NULL)")).alias("settled"), F.collect_set(F.expr("IF(agree, NULL, name)")).alias("unsettled"))
     )
     noted = docs.join(notes, "doc_id", "left")
-    windows = on_texts(_window_rows, noted.select("doc_id", "text", "unsettled"), "doc_id bigint, h0 bigint, h1 bigint")
-    first = windows.groupBy("h0", "h1").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    windows = on_texts(_window_rows, noted.select("doc_id", "text", "unsettled"), "doc_id bigint, h0 bigint, h1 int")
+    first = windows.groupBy("h0", "h1").agg(F.min("doc_id").alias("first"))
     repeats = windows.join(first, ["h0", "h1"]).where("doc_id > first").groupBy("doc_id").agg(F.collect_set("h0").alias("windows"))
     return on_texts(
         _kept_rows,
