@@ -23,10 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from earshot.llm.words import slices, text_bytes
+from earshot.llm.words import text_parts
 
 NONE = np.int64(1) << 62
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 150_000
+WORDS_AT_ONCE = 1 << 14
 #: Below this character, releases of Unicode agree on what is a letter, a number or a blank.
 COMMON = re.compile("[^\0-ӿ]")
 
@@ -74,9 +75,11 @@ class Encoder:
         depth = np.frexp(np.maximum(length - 1, 1) - 0.5)[1].clip(0)
         out = [b""] * len(words)
         for d in np.unique(depth).tolist():
-            of = np.flatnonzero(depth == d)
-            for i, ids in zip(of.tolist(), self._merge([words[i] for i in of], length[of], d)):
-                out[i] = ids
+            all_of = np.flatnonzero(depth == d)
+            for at in range(0, len(all_of), WORDS_AT_ONCE):
+                of = all_of[at : at + WORDS_AT_ONCE]
+                for i, ids in zip(of.tolist(), self._merge([words[i] for i in of], length[of], d)):
+                    out[i] = ids
         return out
 
     def _merge(self, words: list[bytes], length: np.ndarray, depth: int) -> list[bytes]:
@@ -148,23 +151,18 @@ class Encoder:
 
 def _encoded(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[pa.RecordBatch]:
     encoder = Encoder(definition)
-    for batch in batches:
-        texts = text_bytes(batch.column("text"))
-        for a, b in slices(texts):
-            ids = encoder.encode([t.decode() for t in texts[a:b]])
-            yield pa.record_batch([batch.column("doc_id").slice(a, b - a), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+    for part, texts in text_parts(batches):
+        ids = encoder.encode([t.decode() for t in texts])
+        yield pa.record_batch([part.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
 
 def _decoded(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[pa.RecordBatch]:
     model = json.loads(definition)
     known = model["model"]["vocab"] | {t["content"]: t["id"] for t in model["added_tokens"]}
     token = {i: t.encode() for t, i in known.items()}
-    for batch in batches:
-        ids = batch.column("ids").to_pylist()
-        for a, b in slices([i or b"" for i in ids]):
-            texts = [b" ".join(map(token.__getitem__, np.frombuffer(i or b"", "<u4").tolist())) for i in ids[a:b]]
-            part = batch.slice(a, b - a)
-            yield pa.record_batch([part.column("doc_id"), part.column("ids"), pa.array(texts, pa.binary()).cast(pa.string())], ["doc_id", "ids", "text"])
+    for part, packed in text_parts(batches, "ids"):
+        texts = [b" ".join(map(token.__getitem__, np.frombuffer(ids, "<u4").tolist())) for ids in packed]
+        yield pa.record_batch([part.column("doc_id"), part.column("ids"), pa.array(texts, pa.binary()).cast(pa.string())], ["doc_id", "ids", "text"])
 
 
 def encode(docs: DataFrame, vocabulary: str) -> DataFrame:

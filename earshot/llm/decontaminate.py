@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from earshot.llm.words import NOT_ALNUM, Words, mix, slices, text_bytes
+from earshot.llm.words import NOT_ALNUM, Words, mix, text_parts
 from earshot.storage import checkpoint_root
 
 BLOCK_BYTES = 16 << 20
@@ -101,37 +101,33 @@ class Block:
 
 def _count(batches: Iterator[pa.RecordBatch], block: Block) -> Iterator[pa.RecordBatch]:
     total = np.zeros(len(block.shingles), np.int64)
-    for batch in batches:
-        texts = text_bytes(batch.column("text"))
-        for a, b in slices(texts):
-            for shingles in block.shingles_of(_lower_words(texts[a:b])):
-                total += np.bincount(_found(block.shingles, shingles)[1], minlength=len(total))
+    for _, texts in text_parts(batches):
+        for shingles in block.shingles_of(_lower_words(texts)):
+            total += np.bincount(_found(block.shingles, shingles)[1], minlength=len(total))
     at = np.flatnonzero(total)
     yield pa.record_batch([pa.array(at), pa.array(total[at])], ["shingle", "n"])
 
 
 def _mark(batches: Iterator[pa.RecordBatch], block: Block, with_text: bool) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = text_bytes(batch.column("text"))
-        for a, b in slices(texts):
-            part, words = batch.slice(a, b - a), _lower_words(texts[a:b])
-            start, window = block.occurrences(words)
-            step = np.zeros(len(words) + 1, np.int64)
-            np.add.at(step, start, 1)
-            np.add.at(step, start + block.size[window], -1)
-            hit = np.flatnonzero(np.cumsum(step))
-            hits = [set(h or ()) for h in part.column("hits").to_pylist()]
-            items = [set(i or ()) for i in part.column("items").to_pylist()]
-            for w, i in zip(hit.tolist(), words.text[hit].tolist()):
-                hits[i].add(w - int(words.first[i]))
-            for i, w in zip(words.text[start].tolist(), window.tolist()):
-                items[i] |= block.items[w]
-            text = part.column("text") if with_text else pa.nulls(b - a, pa.string())
-            places, names = pa.array(map(sorted, hits), pa.list_(pa.int64())), pa.array(map(sorted, items), pa.list_(pa.string()))
-            yield pa.record_batch(
-                [part.column("doc_id"), text, pa.array(np.diff(words.first)), places, names],
-                ["doc_id", "text", "n_words", "hits", "items"],
-            )
+    for part, texts in text_parts(batches):
+        words = _lower_words(texts)
+        start, window = block.occurrences(words)
+        step = np.zeros(len(words) + 1, np.int64)
+        np.add.at(step, start, 1)
+        np.add.at(step, start + block.size[window], -1)
+        hit = np.flatnonzero(np.cumsum(step))
+        hits = [set(h or ()) for h in part.column("hits").to_pylist()]
+        items = [set(i or ()) for i in part.column("items").to_pylist()]
+        for w, i in zip(hit.tolist(), words.text[hit].tolist()):
+            hits[i].add(w - int(words.first[i]))
+        for i, w in zip(words.text[start].tolist(), window.tolist()):
+            items[i] |= block.items[w]
+        text = part.column("text") if with_text else pa.nulls(len(texts), pa.string())
+        places, names = pa.array(map(sorted, hits), pa.list_(pa.int64())), pa.array(map(sorted, items), pa.list_(pa.string()))
+        yield pa.record_batch(
+            [part.column("doc_id"), text, pa.array(np.diff(words.first)), places, names],
+            ["doc_id", "text", "n_words", "hits", "items"],
+        )
 
 
 def _dealt(items: DataFrame, most: int) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.words import text_bytes
+from earshot.llm.words import text_parts
 from earshot.storage import checkpoint_root
 
 CHUNK_BYTES = 1 << 16
@@ -40,14 +40,14 @@ def fingerprint(text: bytes, modulus: int = MODULUS, size: int = CHUNK_BYTES) ->
 
 
 def _prints(batches: Iterator[pa.RecordBatch], modulus: int, with_chunks: bool) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = [text.lower() for text in text_bytes(batch.column("text"))]
+    for part, texts in text_parts(batches):
+        texts = [text.lower() for text in texts]
         prints = [f"{len(text)}:{fingerprint(text, modulus):x}" for text in texts]
         if with_chunks:
             yield pa.record_batch([pa.array(prints), pa.array(map(chunks, texts), pa.list_(pa.binary()))], ["print", "chunks"])
         else:
             digests = [hashlib.sha256(text).hexdigest() for text in texts]
-            yield pa.record_batch([batch.column("doc_id"), pa.array(prints), pa.array(digests)], ["doc_id", "print", "text_sha256"])
+            yield pa.record_batch([part.column("doc_id"), pa.array(prints), pa.array(digests)], ["doc_id", "print", "text_sha256"])
 
 
 def exact_duplicates(docs: DataFrame, modulus: int = MODULUS) -> DataFrame:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.words import slices, text_bytes
+from earshot.llm.words import text_parts
 from earshot.storage import checkpoint_root
 
 BUCKETS = 1 << 15
@@ -55,8 +55,8 @@ def triples(text: bytes) -> np.ndarray:
 
 def _triple_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total: dict[str, np.ndarray] = {}
-    for batch in batches:
-        for text, language in zip(text_bytes(batch.column("text")), batch.column("lang").to_pylist()):
+    for part, texts in text_parts(batches):
+        for text, language in zip(texts, part.column("lang").to_pylist()):
             total.setdefault(language, np.zeros(BUCKETS, np.int64))
             total[language] += np.bincount(triples(text), minlength=BUCKETS)
     for language, counts in total.items():
@@ -79,13 +79,10 @@ def learn(docs: DataFrame, most_examples: int = MOST_EXAMPLES) -> Profiles:
 
 
 def _likelihoods(batches: Iterator[pa.RecordBatch], profiles: Profiles) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = text_bytes(batch.column("text"))
-        for a, b in slices(texts):
-            logs = [profiles.log_likelihood(t).tolist() for t in texts[a:b]]
-            part = batch.slice(a, b - a)
-            columns = [part.column(c) for c in ("doc_id", "declared", "host")]
-            yield pa.record_batch([*columns, pa.array(logs, pa.list_(pa.float64()))], ["doc_id", "declared", "host", "logs"])
+    for part, texts in text_parts(batches):
+        logs = [profiles.log_likelihood(t).tolist() for t in texts]
+        columns = [part.column(c) for c in ("doc_id", "declared", "host")]
+        yield pa.record_batch([*columns, pa.array(logs, pa.list_(pa.float64()))], ["doc_id", "declared", "host", "logs"])
 
 
 def _shares(counts: Column, above: Column) -> Column:

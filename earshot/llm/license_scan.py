@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.words import plain_words, slices, text_bytes
+from earshot.llm.words import plain_words, text_parts
 
 TAG = "spdx license identifier"
 RESERVED, UNKNOWN, COPYLEFT, PERMISSIVE = 0.0, 0.5, 0.6, 1.0
@@ -136,20 +136,18 @@ def notices(text: bytes, automaton: ahocorasick.Automaton) -> tuple[int, list[tu
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     automaton = phrase_automaton()
     kind = pa.list_(pa.struct([("word", pa.int64()), ("phrase", pa.string())]))
-    for batch in batches:
-        texts = text_bytes(batch.column("text"))
-        for a, b in slices(texts):
-            rows = [notices(t, automaton) for t in texts[a:b]]
-            yield pa.record_batch(
-                [
-                    batch.column("doc_id").slice(a, b - a),
-                    pa.array([n for n, _, _ in rows], pa.int64()),
-                    pa.array([[{"word": w, "phrase": p} for w, p in found] for _, found, _ in rows], kind),
-                    pa.array([sorted(t.labels) for _, _, t in rows], pa.list_(pa.string())),
-                    pa.array([t.freedom for _, _, t in rows], pa.float64()),
-                ],
-                ["doc_id", "n_words", "notices", "labels", "freedom"],
-            )
+    for part, texts in text_parts(batches):
+        rows = [notices(t, automaton) for t in texts]
+        yield pa.record_batch(
+            [
+                part.column("doc_id"),
+                pa.array([n for n, _, _ in rows], pa.int64()),
+                pa.array([[{"word": w, "phrase": p} for w, p in found] for _, found, _ in rows], kind),
+                pa.array([sorted(t.labels) for _, _, t in rows], pa.list_(pa.string())),
+                pa.array([t.freedom for _, _, t in rows], pa.float64()),
+            ],
+            ["doc_id", "n_words", "notices", "labels", "freedom"],
+        )
 
 
 def find_licences(docs: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.llm.automaton import Automaton, Rule
-from earshot.llm.words import slices, text_bytes
+from earshot.llm.words import text_parts
 
 
 @dataclass
@@ -86,11 +86,9 @@ class Scanner:
 
 def _scan(batches: Iterator[pa.RecordBatch], scanner: Scanner) -> Iterator[pa.RecordBatch]:
     kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())]))
-    for batch in batches:
-        texts = text_bytes(batch.column("text"))
-        for a, b in slices(texts):
-            spans = [[dict(zip(("start", "end", "kind"), s)) for s in scanner.spans(t)] for t in texts[a:b]]
-            yield pa.record_batch([batch.column("doc_id").slice(a, b - a), pa.array(spans, kind)], ["doc_id", "spans"])
+    for part, texts in text_parts(batches):
+        spans = [[dict(zip(("start", "end", "kind"), s)) for s in scanner.spans(t)] for t in texts]
+        yield pa.record_batch([part.column("doc_id"), pa.array(spans, kind)], ["doc_id", "spans"])
 
 
 def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> DataFrame:

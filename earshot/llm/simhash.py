@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.llm.components import components
-from earshot.llm.words import text_bytes
+from earshot.llm.words import text_parts
 from earshot.storage import checkpoint_root
 
 SEED = 42
@@ -44,9 +44,9 @@ def simhash(text: bytes, shingle: int = 3) -> int:
 
 
 def _fingerprints(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        prints = np.array([simhash(text, shingle) for text in text_bytes(batch.column("text"))], np.uint64)
-        yield pa.record_batch([batch.column("doc_id"), pa.array(prints.view(np.int64))], ["doc_id", "print"])
+    for part, texts in text_parts(batches):
+        prints = np.array([simhash(text, shingle) for text in texts], np.uint64)
+        yield pa.record_batch([part.column("doc_id"), pa.array(prints.view(np.int64))], ["doc_id", "print"])
 
 
 def anchors(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -31,7 +31,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.words import BLANKS, Words, mix, range_hashes, slices, text_bytes
+from earshot.llm.words import BLANKS, Words, mix, range_hashes, text_parts
 
 PAIR_ROUNDS = 4
 
@@ -138,9 +138,8 @@ def _listed(values: np.ndarray, text: np.ndarray, listed: tuple[np.ndarray, np.n
 
 
 def _read(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[bytes], Words]]:
-    texts = text_bytes(batch.column("text"))
-    for a, b in slices(texts):
-        yield batch.slice(a, b - a), texts[a:b], Words(texts[a:b], BLANKS)
+    for part, texts in text_parts([batch]):
+        yield part, texts, Words(texts, BLANKS)
 
 
 def _with_notes(batch: pa.RecordBatch, column: str, some: bool = True) -> pa.RecordBatch:

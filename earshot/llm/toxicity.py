@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.words import plain_words, slices, text_bytes
+from earshot.llm.words import plain_words, text_parts
 from earshot.storage import checkpoint_root
 
 MOST_EXAMPLES = 20_000
@@ -109,8 +109,8 @@ class Model:
 def _count(batches: Iterator[pa.RecordBatch], wanted: dict[str, int]) -> Iterator[pa.RecordBatch]:
     """In how many texts each feature is; the empty one stands for all texts."""
     seen = Counter({"": 0})
-    for batch in batches:
-        for text in text_bytes(batch.column("text")):
+    for _, texts in text_parts(batches):
+        for text in texts:
             seen.update(features(text, wanted).keys())
             seen[""] += 1
     yield pa.record_batch([pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())], ["word", "n"])
@@ -118,11 +118,9 @@ def _count(batches: Iterator[pa.RecordBatch], wanted: dict[str, int]) -> Iterato
 
 def _features(batches: Iterator[pa.RecordBatch], wanted: dict[str, int] | None) -> Iterator[pa.RecordBatch]:
     kind = pa.map_(pa.string(), pa.int64())
-    for batch in batches:
-        texts = text_bytes(batch.column("text"))
-        for a, b in slices(texts):
-            part, counts = batch.slice(a, b - a), [list(features(t, wanted).items()) for t in texts[a:b]]
-            yield pa.record_batch([part.column("doc_id"), part.column("toxic"), pa.array(counts, kind)], ["doc_id", "toxic", "words"])
+    for part, texts in text_parts(batches):
+        counts = [list(features(t, wanted).items()) for t in texts]
+        yield pa.record_batch([part.column("doc_id"), part.column("toxic"), pa.array(counts, kind)], ["doc_id", "toxic", "words"])
 
 
 def _association(total: int, toxic: int) -> Column:
@@ -181,9 +179,9 @@ def learn(docs: DataFrame, labels: DataFrame, most_examples: int = MOST_EXAMPLES
 
 def _scored(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
     near = pa.list_(pa.struct([("doc_id", pa.int64()), ("cosine", pa.float64()), ("toxic", pa.int32())]))
-    for batch in batches:
-        rows = [model.score(t) for t in text_bytes(batch.column("text"))]
-        columns = [batch.column("doc_id"), pa.array([s for s, _ in rows], pa.float64()), pa.array([e for _, e in rows], near)]
+    for part, texts in text_parts(batches):
+        rows = [model.score(t) for t in texts]
+        columns = [part.column("doc_id"), pa.array([s for s, _ in rows], pa.float64()), pa.array([e for _, e in rows], near)]
         yield pa.record_batch(columns, ["doc_id", "score", "evidence"])
 
 

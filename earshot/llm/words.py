@@ -6,10 +6,11 @@ every run gives a word, or a sequence of words, the same value.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
 PIECE_BYTES = 1 << 17
@@ -101,18 +102,17 @@ def plain_words(text: bytes) -> list[bytes]:
     return text.translate(_NORMAL).split()
 
 
-def text_bytes(column: pa.Array) -> list[bytes]:
-    """UTF-8 bytes of each text; null counts as empty."""
-    return [t or b"" for t in column.cast(pa.binary()).to_pylist()]
+def text_parts(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Rows with about ``SLICE_BYTES`` of text at a time, and their texts; null counts as empty.
 
-
-def slices(texts: list[bytes], most: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Ranges of consecutive texts of about ``most`` bytes together; a longer text stands alone."""
-    begin = size = 0
-    for i, text in enumerate(texts):
-        if i > begin and size + len(text) > most:
-            yield begin, i
-            begin, size = i, 0
-        size += len(text)
-    if begin < len(texts):
-        yield begin, len(texts)
+    A longer text stands alone.  Only one part's texts are in memory beside Spark's own batch.
+    """
+    for batch in batches:
+        texts = batch.column(column).cast(pa.binary())
+        begin = size = 0
+        for end, length in enumerate([*pc.binary_length(texts).to_pylist(), SLICE_BYTES]):
+            length = length or 0
+            if end > begin and size + length > SLICE_BYTES or end == len(texts) > begin:
+                yield batch.slice(begin, end - begin), [t or b"" for t in texts.slice(begin, end - begin).to_pylist()]
+                begin, size = end, 0
+            size += length
