@@ -43,6 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir", nargs="?", help="folder holding the <table>.parquet inputs")
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
+    parser.add_argument("--target", help="store that the job refreshes in place, for jobs that keep one")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     available = jobs()
@@ -53,7 +54,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in available or not args.data_dir:
         parser.error(f"unknown job {args.job!r} or missing data folder; see --list")
     spark = SparkSession.builder.appName(f"earshot-{args.job}").getOrCreate()
-    result = available[args.job](spark, args.data_dir)
+    result = available[args.job](spark, args.data_dir, **({"target": args.target} if args.target else {}))
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

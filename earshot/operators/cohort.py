@@ -56,16 +56,9 @@ def sample_users(active: DataFrame, n: int = 100, seed: int = 42) -> DataFrame:
     )
 
 
-def restrict_to_users(plays: DataFrame, users: DataFrame, max_users: int | None = None) -> DataFrame:
-    """Every play of the given users, matched exactly; repeated plays stay.
-
-    ``max_users`` is a known upper bound on the size of ``users`` (such as a
-    sample size); when given, the user list is broadcast, otherwise Spark and
-    adaptive execution choose the join.
-    """
+def restrict_to_users(plays: DataFrame, users: DataFrame) -> DataFrame:
+    """Every play of the given users, matched exactly; repeated plays stay."""
     ids = users.select("user_id").distinct()
-    if max_users is not None:
-        ids = F.broadcast(ids)
     return plays.join(ids, "user_id", "left_semi")
 
 
@@ -93,21 +86,12 @@ def live_rows(plays: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     return plays.filter(F.col("played_at") >= F.lit(cutoff))
 
 
-# Above this, a limited replay is numbered like a full one rather than
-# gathered into the single task of a top-n.
-_TOP_N_LIMIT = 1_000_000
-
-
 def order_for_replay(live: DataFrame, limit: int = 0) -> DataFrame:
     """Number live plays in replay order (time text, then line) as ``replay_pos``.
 
     ``limit`` > 0 keeps only the first ``limit`` plays.
     """
     order = ["played_at", "line_no"]
-    if 0 < limit <= _TOP_N_LIMIT:
-        top = live.orderBy(*order).limit(limit)
-        pos = F.row_number().over(Window.orderBy(*order)).cast("bigint")
-        return top.withColumn("replay_pos", pos)
     numbered = number_rows(live, order, name="replay_pos")
     if limit > 0:
         numbered = numbered.filter(F.col("replay_pos") <= F.lit(limit))
@@ -128,7 +112,7 @@ def cohort_plays(
     six-field reading.
     """
     chosen = sample_users(active_users(plays_per_user(lines), min_plays), n, seed)
-    mine = restrict_to_users(plays, chosen, max_users=n)
+    mine = restrict_to_users(plays, chosen)
     return split_at_cutoff(with_track_key(mine), cutoff)
 
 
@@ -143,7 +127,7 @@ def cohort_summary(
     """One row: users seen, eligible and chosen, and cohort rows per segment."""
     per_user = plays_per_user(lines)
     chosen = sample_users(active_users(per_user, min_plays), n, seed)
-    mine = split_at_cutoff(restrict_to_users(plays, chosen, max_users=n), cutoff)
+    mine = split_at_cutoff(restrict_to_users(plays, chosen), cutoff)
     users = per_user.select(
         F.struct(
             F.count(F.lit(1)).alias("seen"),

@@ -68,7 +68,8 @@ def number_rows(
         cond = [frozen[PID] == offsets[PID]] + [
             frozen[g].eqNullSafe(offsets[g]) for g in group_cols
         ]
-        joined = frozen.join(offsets, cond, "inner").drop(offsets[PID])
+        # One row per partition and group; both are few.
+        joined = frozen.join(F.broadcast(offsets), cond, "inner").drop(offsets[PID])
         for g in group_cols:
             joined = joined.drop(offsets[g])
     else:

@@ -120,6 +120,9 @@ def user_top_tracks(ratings: DataFrame, user_id: str | Column, n: int = 5) -> Da
     return mine.orderBy(F.desc("plays"), "track_key").limit(n).select("track_key", "plays")
 
 
+ALS_BLOCKS = 10
+
+
 def train_als(
     ratings: DataFrame,
     rank: int = 10,
@@ -127,19 +130,14 @@ def train_als(
     reg: float = 0.1,
     alpha: float = 1.0,
     seed: int = 42,
-    blocks: int | None = None,
+    blocks: int = ALS_BLOCKS,
 ) -> ALSModel:
     """Fit implicit-feedback ALS on ``user_idx, track_idx, rating``.
 
     ``blocks`` sets the number of user and of item blocks, which bounds the
-    parallelism of each half-iteration.  By default it follows the size of
-    the ratings (their partition count, which adaptive execution scales with
-    the data), capped at twice the cluster's parallelism: MLlib's fixed
-    default of 10 would leave a large cluster idle and over-split small input.
+    parallelism of each half-iteration.  The starting factors depend on it, so it is never
+    taken from the cluster: raise it for large data, and keep it to get the same model again.
     """
-    if blocks is None:
-        cores = ratings.sparkSession.sparkContext.defaultParallelism
-        blocks = max(2, min(ratings.rdd.getNumPartitions(), 2 * cores))
     als = ALS(
         userCol="user_idx",
         itemCol="track_idx",

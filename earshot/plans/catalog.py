@@ -65,8 +65,10 @@ def publish_catalog(catalog: DataFrame, export_target: str, store_target: str) -
     return read_collection(catalog.sparkSession, store_target)
 
 
-def build_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build, export and store the catalog; the audit goes to the log."""
+def build_catalog(
+    spark: SparkSession, data_dir: str, target: str | None = None, export_target: str | None = None
+) -> DataFrame:
+    """Build the catalog, export it and store it at ``target``, replacing both; the audit goes to the log."""
     inputs = catalog_inputs(spark, data_dir)
     # One pass builds the catalog (with each key's first source); the audit's
     # key counts read it, so the plays are scanned once more, for line counts.
@@ -75,8 +77,8 @@ def build_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
         log.info("catalog input %s", row.asDict())
     return publish_catalog(
         first.drop("source_rank"),
-        new_location(spark, "catalog-json"),
-        new_location(spark, "catalog-store"),
+        export_target or new_location(spark, "catalog-json"),
+        target or new_location(spark, "catalog-store"),
     )
 
 

@@ -48,9 +48,9 @@ def store_stats(plays: DataFrame, target: str, n: int = TOP_N) -> DataFrame:
     return read_collection(plays.sparkSession, target).select(*st.STATS_COLUMNS)
 
 
-def historical_stats(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
-    """Compute and store the tagged statistics table; return the stored rows."""
-    return store_stats(history(spark, data_dir), new_location(spark, "stats"), n)
+def historical_stats(spark: SparkSession, data_dir: str, n: int = TOP_N, target: str | None = None) -> DataFrame:
+    """Compute the tagged statistics table, store it at ``target`` (replacing it) and return it."""
+    return store_stats(history(spark, data_dir), target or new_location(spark, "stats"), n)
 
 
 def write_collection(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:

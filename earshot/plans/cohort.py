@@ -17,11 +17,12 @@ from earshot.plans.sql_parts import KEYED_ROWS, LOG_ROWS
 from earshot.plans.tables import keyed_rows, log_lines, log_rows
 from earshot.sources.files import archive, write_plays_tsv as write_tsv
 from earshot.sources.log import KEYED_FIELDS, read_text_lines, tsv_line
-from earshot.storage import new_location
+from earshot.storage import checkpoint_root, new_location
 
 log = logging.getLogger(__name__)
 
 MIN_PLAYS = 1000
+COHORT_LOG = "heavy_log"
 SAMPLE_SIZE = 100
 SEED = 42
 
@@ -50,7 +51,7 @@ def restrict_to_users(spark: SparkSession, data_dir: str, n: int = SAMPLE_SIZE)
     """Log rows of the default cohort draw."""
     chosen = sample_users(spark, data_dir, n=n)
     rows = log_rows(spark, data_dir)
-    return co.restrict_to_users(rows, chosen, max_users=n).select(*rows.columns)
+    return co.restrict_to_users(rows, chosen).select(*rows.columns)
 
 
 def split_at_cutoff(spark: SparkSession, data_dir: str, cutoff: str = co.DEFAULT_CUTOFF) -> DataFrame:
@@ -75,9 +76,10 @@ def cohort_summary(
     n: int = SAMPLE_SIZE,
     seed: int = SEED,
     cutoff: str = co.DEFAULT_CUTOFF,
+    table: str = "listen_log",
 ) -> DataFrame:
     return co.cohort_summary(
-        log_lines(spark, data_dir), log_rows(spark, data_dir), min_plays, n, seed, cutoff
+        log_lines(spark, data_dir, table), log_rows(spark, data_dir, table), min_plays, n, seed, cutoff
     )
 
 
@@ -88,14 +90,19 @@ def draw_cohort(
     n: int = SAMPLE_SIZE,
     seed: int = SEED,
     cutoff: str = co.DEFAULT_CUTOFF,
+    table: str = COHORT_LOG,
 ) -> DataFrame:
-    """The cohort's keyed, segmented rows; fails when too few users are eligible."""
-    lines = log_lines(spark, data_dir)
+    """The cohort's keyed, segmented rows; fails when too few users are eligible.
+
+    The rows are checkpointed: the jobs write, count and summarise them one after another.
+    """
+    lines = log_lines(spark, data_dir, table)
     eligible = co.active_users(co.plays_per_user(lines), min_plays).count()
     if eligible < n:
         raise CohortTooSmall(f"{eligible} users have at least {min_plays} lines; {n} are needed")
-    rows = co.cohort_plays(lines, log_rows(spark, data_dir), min_plays, n, seed, cutoff)
-    return rows.select(*COHORT_COLUMNS)
+    rows = co.cohort_plays(lines, log_rows(spark, data_dir, table), min_plays, n, seed, cutoff)
+    checkpoint_root(spark)
+    return rows.select(*COHORT_COLUMNS).checkpoint()
 
 
 def write_cohort_files(rows: DataFrame, history_target: str, live_target: str) -> None:
@@ -115,15 +122,16 @@ def prepare_cohort(
     cutoff: str = co.DEFAULT_CUTOFF,
     history_target: str | None = None,
     live_target: str | None = None,
+    table: str = COHORT_LOG,
 ) -> DataFrame:
     """Draw the cohort, write its history and live files and return its rows."""
-    rows = draw_cohort(spark, data_dir, min_plays, n, seed, cutoff)
+    rows = draw_cohort(spark, data_dir, min_plays, n, seed, cutoff, table)
     write_cohort_files(
         rows,
         history_target or new_location(spark, "cohort-history"),
         live_target or new_location(spark, "cohort-live"),
     )
-    summary = cohort_summary(spark, data_dir, min_plays, n, seed, cutoff).first()
+    summary = cohort_summary(spark, data_dir, min_plays, n, seed, cutoff, table).first()
     log.info("cohort drawn: %s", summary.asDict() if summary else {})
     return rows
 

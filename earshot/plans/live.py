@@ -8,16 +8,23 @@ In ``data_dir`` the ``play_messages`` table serves as the play topic.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from earshot.operators import cohort as co
 from earshot.plans.tables import keyed_rows, read_table
 from earshot.streaming import events as ev
 from earshot.streaming import windows as win
-from earshot.streaming.live import run_until_caught_up
-from earshot.streaming.store import read_store, seed_store
-from earshot.storage import new_location
+from earshot.streaming.live import run_until_caught_up, start_live_counts
+from earshot.streaming.store import read_batches, read_store, seed_store
+from earshot.storage import new_location, path_exists
 
-TOPIC_FILE = "play_messages.parquet"
+
+def _topic(data_dir: str) -> str:
+    """The topic's records, whether the table is one file or a folder of them.
+
+    A stream source takes a folder or a pattern; this pattern matches the one name.
+    """
+    return f"{data_dir.rstrip('/')}/play_messages.parque[t]"
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,26 +68,59 @@ def batch_leaders(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     return win.batch_leaders(sliding_track_counts(spark, data_dir), n)
 
 
-def live_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic into a store that starts as ``window_store``."""
-    store = new_location(spark, "live-counts")
-    seed_store(read_table(spark, data_dir, "window_store"), store)
-    run_until_caught_up(spark, data_dir, store, new_location(spark, "live-counts-checkpoint"), glob=TOPIC_FILE)
+def live_window_counts(
+    spark: SparkSession, data_dir: str, target: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """Stream the topic into the store ``target``, which starts as ``window_store`` if it doesn't exist yet.
+
+    With a store and checkpoint that were used before, only new records are counted.
+    """
+    store = target or new_location(spark, "live-counts")
+    if not path_exists(spark, store):
+        seed_store(read_table(spark, data_dir, "window_store"), store)
+    run_until_caught_up(spark, _topic(data_dir), store, checkpoint or new_location(spark, "live-counts-checkpoint"))
     return read_store(spark, store)
 
 
+def follow_live_counts(spark: SparkSession, data_dir: str, store: str, checkpoint: str) -> None:
+    """Keep ``store`` up to date every ten seconds until the stream is stopped."""
+    start_live_counts(ev.read_event_stream(spark, _topic(data_dir), "earliest"), store, checkpoint).awaitTermination()
+
+
 def stream_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows each micro-batch emitted: changed groups with running totals."""
     store = new_location(spark, "live-updates")
-    run_until_caught_up(spark, data_dir, store, new_location(spark, "live-updates-checkpoint"), glob=TOPIC_FILE)
-    return spark.read.parquet(store).select("batch_id", *win.COUNT_COLUMNS)
+    run_until_caught_up(spark, _topic(data_dir), store, new_location(spark, "live-updates-checkpoint"))
+    return read_batches(spark, store).select("batch_id", *win.COUNT_COLUMNS)
+
+
+def merged_track_totals(spark: SparkSession, data_dir: str, cutoff: str = co.DEFAULT_CUTOFF) -> DataFrame:
+    """Plays of each track in the history and in the live stream together.
+
+    Names come from the key's first history play, or else from a message.
+    """
+    names = ["track_key", "artist_name", "track_name"]
+    past = co.history_rows(keyed_rows(spark, data_dir), cutoff).select(F.lit(0).alias("part"), "line_no", *names)
+    live = ev.decode_events(_messages(spark, data_dir)).where("track_key IS NOT NULL")
+    live = live.select(F.lit(1).alias("part"), F.lit(None).cast("bigint").alias("line_no"), *names)
+    return (
+        past.unionByName(live)
+        .groupBy("track_key")
+        .agg(
+            F.min(F.struct("part", "line_no", "artist_name", "track_name")).alias("first"),
+            F.count_if(F.col("part") == 0).alias("history_plays"),
+            F.count_if(F.col("part") == 1).alias("live_plays"),
+            F.count(F.lit(1)).alias("total_plays"),
+        )
+        .select("track_key", "first.artist_name", "first.track_name", "history_plays", "live_plays", "total_plays")
+    )
 
 
 def read_event_stream_latest(spark: SparkSession, data_dir: str, starting: str = "latest") -> DataFrame:
     """Records a first start of the subscription delivers, collected into a table."""
     checkpoint = new_location(spark, "subscription-checkpoint")
     sink = new_location(spark, "subscription")
-    stream = ev.read_event_stream(spark, data_dir, starting, checkpoint=checkpoint, glob=TOPIC_FILE)
+    stream = ev.read_event_stream(spark, _topic(data_dir), starting, checkpoint=checkpoint)
     query = (
         stream.writeStream.format("parquet")
         .option("path", sink)
@@ -94,7 +134,6 @@ def read_event_stream_latest(spark: SparkSession, data_dir: str, starting: str =
     )
 
 
-
 # Reference SQL (DuckDB, tables as views) for the live-side jobs with fixed output.
 
 DECODE_EVENTS_SQL = """

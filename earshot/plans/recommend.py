@@ -143,8 +143,9 @@ def store_recommendations(nested: DataFrame, target: str) -> DataFrame:
     return read_collection(nested.sparkSession, target)
 
 
-def recommend_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return store_recommendations(recommend(history(spark, data_dir)), new_location(spark, "recommendations"))
+def recommend_tracks(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Recommend tracks to every listener and store them at ``target``, replacing earlier ones."""
+    return store_recommendations(recommend(history(spark, data_dir)), target or new_location(spark, "recommendations"))
 
 
 def cohort_recommendations(spark: SparkSession, data_dir: str, **cohort_args) -> DataFrame:

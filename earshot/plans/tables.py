@@ -24,14 +24,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_lines(spark: SparkSession, data_dir: str, name: str = "listen_log") -> DataFrame:
     """The raw log: ``line_no, line``."""
-    return read_log(spark, table_path(data_dir, "listen_log"))
+    return read_log(spark, table_path(data_dir, name))
 
 
-def log_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_rows(spark: SparkSession, data_dir: str, name: str = "listen_log") -> DataFrame:
     """Strictly read six-field log rows with ``line_no``."""
-    return strict_fields(log_lines(spark, data_dir))
+    return strict_fields(log_lines(spark, data_dir, name))
 
 
 def keyed_rows(spark: SparkSession, data_dir: str) -> DataFrame:

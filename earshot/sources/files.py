@@ -23,7 +23,8 @@ def write_lines(lines: DataFrame, path: str, line_col: str = "line") -> None:
     """Write one UTF-8 text line per row with LF endings, replacing ``path``."""
     lines.select(F.col(line_col).alias("value")).write.mode("overwrite").option(
         "lineSep", "\n"
-    ).text(path)
+        # A limit of the session would cut a file, and with it a JSON array, in two.
+    ).option("maxRecordsPerFile", 0).text(path)
 
 
 def write_plays_tsv(

@@ -84,13 +84,21 @@ def lenient_fields(
     )
 
 
-def positional_quoted(lines: DataFrame, width: int = 6, line_col: str = "line") -> DataFrame:
+def widest_line(lines: DataFrame, line_col: str = "line") -> int:
+    """The most fields that any line can have; at least one."""
+    return lines.agg(F.max(F.size(F.split(line_col, _TAB, -1)))).first()[0] or 1
+
+
+def positional_quoted(lines: DataFrame, width: int | None = None, line_col: str = "line") -> DataFrame:
     """Schemaless tab-separated scan with quote handling on: columns ``_c0``.. ``_cN``.
 
     A field that opens with a double quote runs to the closing quote, so it
     can swallow tabs; this is the smoke check's reading and differs from the
-    strict and lenient ones on such lines.
+    strict and lenient ones on such lines.  There are ``width`` columns, by default enough
+    for every line, and blank lines give no row, as in a scan of files.
     """
+    width = width or widest_line(lines, line_col)
+    lines = lines.filter(F.trim(line_col) != "")
     keep = _passthrough(lines, line_col)
     schema = ", ".join(f"_c{i} STRING" for i in range(width))
     parsed = F.from_csv(F.col(line_col), schema, {"sep": _TAB, "mode": "PERMISSIVE"})

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.operators.numbering import number_rows
+from earshot.storage import path_exists
 
 MESSAGE_FIELDS = ("user_id", "played_at", "sent_at", "artist_name", "track_name", "track_key")
 MESSAGE_SCHEMA = ", ".join(f"{f} STRING" for f in MESSAGE_FIELDS)
@@ -49,8 +50,11 @@ def decode_events(messages: DataFrame) -> DataFrame:
     record columns (partition, offset, ...) are kept in front.
     """
     keep = [c for c in messages.columns if c not in ("key", "value")]
-    parsed = F.from_json(F.col("value").cast("string"), MESSAGE_SCHEMA)
-    return messages.select(*keep, parsed.alias("_m")).select(
+    # As the only element of an array, a value with anything behind its object is invalid.
+    text = F.concat(F.lit("["), F.col("value").cast("string"), F.lit("]"))
+    parsed = F.from_json(text, f"array<struct<{MESSAGE_SCHEMA.replace(' STRING', ': STRING')}>>", {"allowSingleQuotes": "false"})
+    only = F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
+    return messages.select(*keep, only.alias("_m")).select(
         *keep, *[F.col(f"_m.{f}").alias(f) for f in MESSAGE_FIELDS]
     )
 
@@ -60,6 +64,24 @@ def topic_partition(key: str = "key", partitions: int = TOPIC_PARTITIONS) -> Col
     return F.pmod(F.hash(F.col(key)), F.lit(partitions)).cast("int")
 
 
+def kafka_rows(encoded: DataFrame, order: str, partitions: int = TOPIC_PARTITIONS) -> DataFrame:
+    """Records with their topic partition, each partition in one task and in ``order``."""
+    rows = encoded.withColumn("partition", topic_partition("key", partitions))
+    return rows.repartition(partitions, "partition").sortWithinPartitions("partition", order).select("partition", "key", "value")
+
+
+def last_offsets(spark: SparkSession, source: str, options: dict | None = None) -> dict[int, int]:
+    """The highest offset of each partition of a file topic."""
+    records = spark.read.schema(RECORD_SCHEMA).options(**(options or {})).parquet(source)
+    return {r["partition"]: r["last"] for r in records.groupBy("partition").agg(F.max("offset").alias("last")).collect()}
+
+
+def _of_partition(offsets: dict[int, int]) -> Column:
+    """The offset of a record's partition, -1 if it has none."""
+    known = F.create_map(*[F.lit(x) for pair in offsets.items() for x in pair]) if offsets else None
+    return F.lit(-1).cast("bigint") if known is None else F.coalesce(known[F.col("partition")], F.lit(-1)).cast("bigint")
+
+
 def publish_events(
     encoded: DataFrame,
     target: str,
@@ -71,21 +93,23 @@ def publish_events(
 ) -> None:
     """Send keyed records to the play topic in ``order``.
 
-    With Kafka, records go through Spark's Kafka sink.  With the file topic,
-    each record gets its partition from its key and consecutive offsets per
-    partition in ``order``; the play's ``order`` value travels along as a
+    With Kafka, each topic partition is sent by one task, in ``order``.  With the file topic,
+    each record gets its partition from its key and consecutive offsets per partition in
+    ``order``, behind those that the topic has; the play's ``order`` value travels along as a
     header-like column.
     """
     if fmt == "kafka":
-        writer = encoded.select("key", "value").write.format("kafka").option("topic", topic)
+        writer = kafka_rows(encoded, order, partitions).write.format("kafka").option("topic", topic)
         for k, v in (options or {}).items():
             writer = writer.option(k, v)
         writer.save()
         return
     records = encoded.withColumn("partition", topic_partition("key", partitions))
     numbered = number_rows(records, [order], groups=["partition"], name="offset", start=0)
+    spark = encoded.sparkSession
+    before = last_offsets(spark, target) if path_exists(spark, target) else {}
     numbered.select(
-        "partition", "offset", F.current_timestamp().alias("ts"), "key", "value", order
+        "partition", (F.col("offset") + _of_partition(before) + 1).alias("offset"), F.current_timestamp().alias("ts"), "key", "value", order
     ).write.mode("append").parquet(target)
 
 
@@ -103,10 +127,10 @@ def read_event_stream(
     ``starting='earliest'`` delivers every record; ``'latest'`` skips records
     present at the query's first start.  For Kafka this is
     ``startingOffsets`` and ``source`` is unused (the broker and topic go in
-    ``options``).  For the file topic (a folder), the first start stores its start
-    time under ``checkpoint``, and only records appended after it (``ts``
-    later than it) are delivered, on this and every later start.  After a
-    restart the checkpoint resumes from the last processed records either way.
+    ``options``).  For the file topic (a folder), the first start stores the highest offset
+    of each partition under ``checkpoint``, and only records above them are delivered, on this
+    and every later start.  After a restart the checkpoint resumes from the last processed
+    records either way.
     """
     if fmt == "kafka":
         reader = spark.readStream.format("kafka").option("startingOffsets", starting)
@@ -123,18 +147,14 @@ def read_event_stream(
         return stream
     if checkpoint is None:
         raise ValueError("starting='latest' on a file topic needs the query's checkpoint folder")
-    start = _first_start(spark, f"{checkpoint.rstrip('/')}/first-start")
-    return stream.filter(F.col("ts") > F.lit(start))
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    chosen = {**(options or {}), **({"pathGlobFilter": glob} if glob else {})}
+    before = _first_start(spark, source, f"{checkpoint.rstrip('/')}/first-start", chosen)
+    return stream.filter(F.col("offset") > _of_partition(before))
 
 
-def _first_start(spark: SparkSession, marker: str):
-    """The start time saved at the first start; saved now if absent."""
-    if not _exists(spark, marker):
-        spark.range(1).select(F.current_timestamp().alias("started")).write.parquet(marker)
-    return spark.read.parquet(marker).first()["started"]
+def _first_start(spark: SparkSession, source: str, marker: str, options: dict) -> dict[int, int]:
+    """The topic's last offsets at the first start, saved there and then."""
+    if not path_exists(spark, marker):
+        rows = list(last_offsets(spark, source, options).items())
+        spark.createDataFrame(rows, "partition int, last bigint").write.parquet(marker)
+    return {r["partition"]: r["last"] for r in spark.read.parquet(marker).collect()}

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from earshot.streaming.events import decode_events, read_event_stream
-from earshot.streaming.store import upsert_counts
+from earshot.streaming.store import run_number, upsert_counts
 from earshot.streaming.windows import (
     ALLOWED_LATENESS,
     WINDOW_SIZE,
@@ -47,7 +47,7 @@ def live_counts(
     return sliding_track_counts(events, size, slide)
 
 
-def store_sink(store: str, leaders: int = 3):
+def store_sink(store: str, run: int = 0, leaders: int = 3):
     """The ``foreachBatch`` function: upsert the changed rows, log the leaders.
 
     The batch is persisted so the count, the upsert and the leader report
@@ -61,7 +61,7 @@ def store_sink(store: str, leaders: int = 3):
             if rows == 0:
                 return
             files = max(1, -(-rows // ROWS_PER_FILE))
-            if upsert_counts(batch.coalesce(files), store, batch_id):
+            if upsert_counts(batch.coalesce(files), store, batch_id, run):
                 for row in batch_leaders(batch, leaders).collect():
                     log.info(
                         "batch %d [%s -> %s] %s - %s: %d",
@@ -94,7 +94,7 @@ def start_live_counts(
     counts = live_counts(records, **window_args)
     writer = (
         counts.writeStream.outputMode("update")
-        .foreachBatch(store_sink(store))
+        .foreachBatch(store_sink(store, run_number(records.sparkSession, store, checkpoint)))
         .option("checkpointLocation", checkpoint)
     )
     if available_now:

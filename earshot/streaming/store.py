@@ -1,9 +1,10 @@
 """The live-count store: upserts by (window_start, track_key), safe to replay.
 
 Parquet has no in-place MERGE, so each micro-batch writes its changed rows to
-its own ``batch_id=<n>`` folder, replacing that folder if the batch is
-written again.  The store's content is the latest row per key across
-folders; the starting content lives in ``batch_id=-1``.  A replayed batch
+its own ``run=<r>/batch_id=<n>`` folder, replacing that folder if the batch is
+written again.  A stream with a new checkpoint counts its batches from 0 again, so each
+checkpoint has a run number of its own.  The store's content is the latest row per key, by
+run and batch; the starting content lives in run and batch -1.  A replayed batch
 therefore changes nothing, rows are never summed, and writes never touch
 earlier batches.  :func:`compact_store` folds the folders into a new base.
 """
@@ -13,22 +14,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from earshot.storage import path_exists
 from earshot.streaming.windows import COUNT_COLUMNS
 
 STORE_KEY = ("window_start", "track_key")
 BASE_BATCH = -1
+COUNT_SCHEMA = "window_start STRING, window_end STRING, track_key STRING, artist_name STRING, track_name STRING, plays BIGINT"
 
 
-def _batch_path(store: str, batch_id: int) -> str:
-    return f"{store.rstrip('/')}/batch_id={batch_id}"
+def _batch_path(store: str, batch_id: int, run: int) -> str:
+    return f"{store.rstrip('/')}/run={run}/batch_id={batch_id}"
+
+
+def run_number(spark: SparkSession, store: str, checkpoint: str) -> int:
+    """The run of a stream's checkpoint: one above all runs that the store had at its first start."""
+    marker = f"{checkpoint.rstrip('/')}/store-run"
+    if not path_exists(spark, marker):
+        last = read_batches(spark, store).agg(F.max("run")).first()[0]
+        spark.createDataFrame([(0 if last is None else last + 1,)], "run int").write.parquet(marker)
+    return spark.read.parquet(marker).first()["run"]
+
+
+def read_batches(spark: SparkSession, store: str) -> DataFrame:
+    """All rows that were written, with their run and batch; none if nothing was."""
+    schema = f"{COUNT_SCHEMA}, run INT, batch_id INT"
+    return spark.read.schema(schema).parquet(store) if path_exists(spark, store) else spark.createDataFrame([], schema)
 
 
 def seed_store(rows: DataFrame, store: str) -> None:
     """Load the starting content of the store."""
-    rows.select(*COUNT_COLUMNS).write.mode("overwrite").parquet(_batch_path(store, BASE_BATCH))
+    rows.select(*COUNT_COLUMNS).write.mode("overwrite").parquet(_batch_path(store, BASE_BATCH, BASE_BATCH))
 
 
-def upsert_counts(updates: DataFrame, store: str, batch_id: int) -> bool:
+def upsert_counts(updates: DataFrame, store: str, batch_id: int, run: int = 0) -> bool:
     """Write one batch of changed rows; returns False for an empty batch.
 
     Writing the same batch id again replaces that batch's folder, so a replay
@@ -36,7 +54,7 @@ def upsert_counts(updates: DataFrame, store: str, batch_id: int) -> bool:
     """
     if updates.isEmpty():
         return False
-    updates.select(*COUNT_COLUMNS).write.mode("overwrite").parquet(_batch_path(store, batch_id))
+    updates.select(*COUNT_COLUMNS).write.mode("overwrite").parquet(_batch_path(store, batch_id, run))
     return True
 
 
@@ -46,8 +64,8 @@ def read_store(spark: SparkSession, store: str) -> DataFrame:
     NULL keys match each other.  Each key has at most one row per batch, so
     the ranking groups are small.
     """
-    rows = spark.read.parquet(store)
-    latest = Window.partitionBy(*STORE_KEY).orderBy(F.desc("batch_id"))
+    rows = read_batches(spark, store)
+    latest = Window.partitionBy(*STORE_KEY).orderBy(F.desc("run"), F.desc("batch_id"))
     return (
         rows.withColumn("_r", F.row_number().over(latest))
         .filter(F.col("_r") == 1)
