@@ -1,7 +1,7 @@
 """The cohort chain end to end: draw, written files, charts, catalog, recommendations.
 
-The default thresholds select fewer users than asked for in the test tables,
-so the chain must refuse; with a lower activity bar it runs.
+``listen_log`` has fewer committed listeners than the default thresholds ask for,
+so the chain must refuse it; with a lower activity bar it runs.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from earshot.operators import stats as st
 from earshot.plans import catalog, charts, cohort, recommend
 from earshot.sources.log import read_plays_tsv
 
-ARGS = {"min_plays": 100, "n": 5, "seed": 42}
+ARGS = {"min_plays": 100, "n": 5, "seed": 42, "table": "listen_log"}
 
 
 def _sorted(df):
@@ -23,7 +23,7 @@ def _sorted(df):
 
 def test_defaults_refuse_a_small_cohort(spark, data_root):
     with pytest.raises(cohort.CohortTooSmall):
-        cohort.prepare_cohort(spark, f"{data_root}/sf0.01")
+        cohort.prepare_cohort(spark, f"{data_root}/sf0.01", table="listen_log")
 
 
 def test_chain_with_lower_bar(spark, data_root, scratch):
