@@ -1,7 +1,7 @@
 """Toxicity of whole texts, from the nearest labelled examples.
 
-Examples and texts are TF-IDF vectors over the words, and beginnings of words, that are surely
-commoner in toxic examples.  An inverted index
+Examples and texts are TF-IDF vectors over the words, and beginnings of words, that are
+mostly in toxic examples.  An inverted index
 holds the examples in blocks, with each word's greatest weight in every block.  The sum of a
 text's weights times these is the most that any example of a block can reach: blocks are read
 from the highest such bound down, until no other block can hold a nearer example, so that the
@@ -136,7 +136,7 @@ def learn(docs: DataFrame, labels: DataFrame, most_examples: int = MOST_EXAMPLES
     """A model from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic: 0 or 1).
 
     At most ``most_examples`` labelled rows are used, drawn by a hash of their ids, and the
-    ``most_words`` features most surely commoner in toxic texts.  Equal texts count once.
+    ``most_words`` features that most surely belong to toxic texts.  Equal texts count once.
     """
     checkpoint_root(docs.sparkSession)
     labels = labels.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("toxic").cast("int").alias("toxic"))
@@ -158,7 +158,7 @@ def learn(docs: DataFrame, labels: DataFrame, most_examples: int = MOST_EXAMPLES
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("k"))
         .withColumn("told", _association(total, toxic))
-        .where((F.col("told") >= LEAST_ASSOCIATION) & (F.col("k") > F.col("n") * usual))
+        .where((F.col("told") >= LEAST_ASSOCIATION) & (2 * F.col("k") > F.col("n")))
         .orderBy(F.desc("told"), "word")
         .limit(most_words)
     )
