@@ -19,20 +19,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earshot.plans import catalog, charts, cohort, live, log, playlists, recommend
+from earshot.plans import catalog, charts, cohort, live, log, playlists, recommend, refresh
 
-_MODULES = (log, cohort, catalog, charts, recommend, playlists, live)
+_MODULES = (log, cohort, catalog, charts, recommend, playlists, live, refresh)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Public functions of the plan modules that take ``(spark, data_dir)``."""
+    """Public functions of the plan modules that take ``(spark, data_dir)``, or a folder of raw files."""
     found = {}
     for module in _MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
             params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "data_dir"]:
+            if params[:2] in (["spark", "data_dir"], ["spark", "folder"]):
                 found[name] = fn
     return found
 

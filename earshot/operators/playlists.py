@@ -113,6 +113,21 @@ def apply_changes(table: DataFrame, changes: DataFrame) -> DataFrame:
     return _extend(creators, _appended(later.drop("_born"))).select(*PLAYLIST_COLUMNS)
 
 
+def add_recommended(table: DataFrame, nested: DataFrame) -> DataFrame:
+    """Add to each playlist its owner's best recommendation that it does not hold yet.
+
+    ``nested`` has one row per user with the recommendations in order.  ``added`` is the new
+    track; it is NULL, and the list stays as it was, if there is none.
+    """
+    best = nested.select("user_id", F.col("recommendations.track_key").alias("_best"))
+    held = F.coalesce(F.col("tracks"), F.array().cast("array<string>"))
+    # Whether a list with NULL elements holds an absent key is NULL, not false.
+    fresh = F.filter("_best", lambda key: ~F.coalesce(F.array_contains(held, key), F.lit(False)))
+    joined = table.join(best, "user_id", "left").withColumn("added", F.get(fresh, F.lit(0)))
+    tracks = F.when(F.col("added").isNotNull(), F.concat(held, F.array("added"))).otherwise(F.col("tracks"))
+    return joined.withColumn("tracks", tracks).select(*PLAYLIST_COLUMNS, "added")
+
+
 # Changes per bucket of consecutive change ids: bounds every window group, so
 # one playlist holding a large share of the changes is still split over tasks.
 AUDIT_BUCKET = 1 << 16

@@ -236,6 +236,28 @@ def nest_recommendations(decoded: DataFrame, computed_at: str) -> DataFrame:
     )
 
 
+def recommendation_hits(
+    users: DataFrame, history: DataFrame, live: DataFrame, nested: DataFrame, min_listeners: int = 2
+) -> DataFrame:
+    """How many recommendations each user followed: ``user_id, new_tracks, reachable, recommended, hits``.
+
+    ``new_tracks`` are those that the user first played in ``live``; ``reachable`` are those
+    of them with enough listeners in ``history`` to be recommended.
+    """
+    heard = history.select("user_id", "track_key").distinct()
+    shared = shared_tracks(track_listeners(heard), min_listeners).select("track_key", F.lit(True).alias("_shared"))
+    new = live.select("user_id", "track_key").distinct().join(heard, ["user_id", "track_key"], "left_anti")
+    told = nested.select("user_id", F.explode("recommendations.track_key").alias("track_key"), F.lit(True).alias("_told"))
+    tracks = new.withColumn("_new", F.lit(True)).join(told, ["user_id", "track_key"], "full").join(shared, "track_key", "left")
+    counts = tracks.groupBy("user_id").agg(
+        F.count("_new").alias("new_tracks"),
+        F.count_if(F.col("_new") & F.col("_shared")).alias("reachable"),
+        F.count("_told").alias("recommended"),
+        F.count_if(F.col("_new") & F.col("_told")).alias("hits"),
+    )
+    return users.select("user_id").join(counts, "user_id", "left").na.fill(0)
+
+
 def preview_recommendations(nested: DataFrame, user_id: str | Column, n: int = 5) -> DataFrame:
     """The first ``n`` stored recommendations of one user, ``pos`` from 1."""
     mine = nested.filter(F.col("user_id") == F.lit(user_id))

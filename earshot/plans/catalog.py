@@ -112,12 +112,16 @@ def track_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return track_labels_op(co.history_rows(keyed_rows(spark, data_dir)))
 
 
+def catalog_of(rows: DataFrame, cutoff: str = co.DEFAULT_CUTOFF) -> DataFrame:
+    """The catalog of keyed log rows, checkpointed for the writes that follow."""
+    return cat.build_catalog(cat.ranked_sources(rows, cutoff)).checkpoint(eager=True)
+
+
 def cohort_catalog(spark: SparkSession, data_dir: str, **cohort_args) -> DataFrame:
     """The catalog of the drawn cohort's plays, exported and stored."""
     rows = draw_cohort(spark, data_dir, **cohort_args)
-    inputs = cat.ranked_sources(rows, cohort_args.get("cutoff", co.DEFAULT_CUTOFF))
     return publish_catalog(
-        cat.build_catalog(inputs).checkpoint(eager=True),
+        catalog_of(rows, cohort_args.get("cutoff", co.DEFAULT_CUTOFF)),
         new_location(spark, "cohort-catalog-json"),
         new_location(spark, "cohort-catalog-store"),
     )

@@ -83,6 +83,18 @@ def cohort_summary(
     )
 
 
+def cohort_users(
+    spark: SparkSession,
+    data_dir: str,
+    min_plays: int = MIN_PLAYS,
+    n: int = SAMPLE_SIZE,
+    seed: int = SEED,
+    table: str = COHORT_LOG,
+) -> DataFrame:
+    """The listeners that :func:`draw_cohort` takes, also those without a well-formed line."""
+    return co.sample_users(co.active_users(co.plays_per_user(log_lines(spark, data_dir, table)), min_plays), n, seed)
+
+
 def draw_cohort(
     spark: SparkSession,
     data_dir: str,

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.functions.text import format_iso, parse_iso
 from earshot.operators import cohort as co
+from earshot.plans.cohort import draw_cohort
 from earshot.plans.tables import keyed_rows, read_table
 from earshot.streaming import events as ev
 from earshot.streaming import windows as win
@@ -87,6 +89,38 @@ def follow_live_counts(spark: SparkSession, data_dir: str, store: str, checkpoin
     start_live_counts(ev.read_event_stream(spark, _topic(data_dir), "earliest"), store, checkpoint).awaitTermination()
 
 
+def cohort_live_counts(
+    spark: SparkSession,
+    data_dir: str,
+    start: str = "2026-03-14T09:00:00Z",
+    rate: float = 20,
+    topic: str | None = None,
+    target: str | None = None,
+    checkpoint: str | None = None,
+    follow: bool = False,
+    **cohort_args,
+) -> DataFrame:
+    """Replay the cohort's live plays into a topic and keep their window counts in the store ``target``.
+
+    The plays are stamped as if ``rate`` of them were sent each second from ``start`` on.  No
+    message can be further behind another than the whole replay is long, so with that much
+    lateness none is dropped, however the topic is cut into micro-batches.  With ``follow``,
+    the job goes on every ten seconds until the stream is stopped.
+    """
+    live = draw_cohort(spark, data_dir, **cohort_args).filter(F.col("segment") == co.LIVE)
+    replay = co.order_for_replay(live)
+    after = F.floor((F.col("replay_pos") - 1) / F.lit(rate))
+    sent_at = format_iso(F.timestamp_seconds(F.unix_seconds(parse_iso(F.lit(start))) + after))
+    topic, store = topic or new_location(spark, "cohort-topic"), target or new_location(spark, "cohort-live-counts")
+    checkpoint = checkpoint or new_location(spark, "cohort-live-checkpoint")
+    ev.publish_events(ev.encode_events(replay, sent_at), topic)
+    delay = f"{int(live.count() / rate) + 1} seconds"
+    run_until_caught_up(spark, topic, store, checkpoint, delay=delay)
+    if follow:
+        start_live_counts(ev.read_event_stream(spark, topic, "earliest"), store, checkpoint, delay=delay).awaitTermination()
+    return read_store(spark, store)
+
+
 def stream_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows each micro-batch emitted: changed groups with running totals."""
     store = new_location(spark, "live-updates")

@@ -16,11 +16,27 @@ from earshot.operators.stats import filter_artist as filter_artist_op
 from earshot.operators.stats import most_played_artist
 from earshot.plans.sql_parts import KEYED_ROWS, LOG_ROWS, norm
 from earshot.plans.tables import LISTENING_TABLES, keyed_rows, log_lines, log_rows, read_table
-from earshot.sources.log import lenient_fields, positional_quoted, strict_rejects
+from earshot.sources.files import read_collection, write_collection
+from earshot.sources.log import lenient_fields, number_staged_lines, positional_quoted, stage_text_files, strict_rejects
+from earshot.storage import new_location
 
 logger = logging.getLogger(__name__)
 
 
+def load_play_files(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Load a folder of raw play files into the log table ``target``, replacing it.
+
+    With ``<data_dir>/listen_log.parquet`` as the target, every job can start from files.
+    Only a line feed ends a line.  The number of lines of each file goes to the log.
+    """
+    staged = stage_text_files(spark, folder)
+    out = target or new_location(spark, "listen-log")
+    write_collection(number_staged_lines(staged), out, "overwrite")
+    for row in staged.groupBy("file").count().orderBy("file").toLocalIterator():
+        logger.info("%s: %d lines", row["file"]["file_name"], row["count"])
+    return read_collection(spark, out)
+
+
 def read_strict_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six-field rows of the log; other lines are dropped and counted in the log."""
     report = strict_rejects(log_lines(spark, data_dir)).first()

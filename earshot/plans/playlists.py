@@ -11,7 +11,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.operators import playlists as pl
-from earshot.plans.tables import read_table
+from earshot.plans.recommend import recommend
+from earshot.plans.tables import history, read_table
 from earshot.sources.files import read_collection, write_collection
 from earshot.storage import new_location
 
@@ -57,6 +58,14 @@ def apply_playlist_changes(spark: SparkSession, data_dir: str, target: str | Non
     return read_collection(spark, out)
 
 
+def add_recommended_tracks(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Add a recommended track to every playlist and write the new table to ``target``."""
+    out = target or new_location(spark, "playlists")
+    extended = pl.add_recommended(read_table(spark, data_dir, "playlists"), recommend(history(spark, data_dir)))
+    write_collection(extended, out, "overwrite")
+    return read_collection(spark, out)
+
+
 # Reference SQL (DuckDB, tables as views) for the playlist jobs.
 
 FIND_PLAYLISTS_SQL = """

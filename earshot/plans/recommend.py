@@ -5,20 +5,25 @@ Each public function takes ``(spark, data_dir)`` and returns a DataFrame.
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.operators import cohort as co
 from earshot.operators import recommend as rec
-from earshot.operators.stats import track_labels
+from earshot.operators.stats import as_read_back, track_labels
 from earshot.plans.charts import cohort_history
+from earshot.plans.cohort import cohort_users, draw_cohort
 from earshot.plans.sql_parts import RATED_PAIRS
 from earshot.plans.tables import history
 from earshot.sources.files import read_collection, replace_collection
 from earshot.storage import new_location
 
+log = logging.getLogger(__name__)
+
 MIN_LISTENERS = 2
 TOP_N = 10
 POOL = 1010
@@ -155,6 +160,20 @@ def cohort_recommendations(spark: SparkSession, data_dir: str, **cohort_args) ->
     )
 
 
+def evaluate_recommendations(spark: SparkSession, data_dir: str, **cohort_args) -> DataFrame:
+    """Compare each cohort user's recommendations with the tracks they first played after the cutoff.
+
+    The share of recommendations that were played, over all users, goes to the log.
+    """
+    rows = draw_cohort(spark, data_dir, **cohort_args)
+    past, later = rows.filter(F.col("segment") == co.HISTORY), rows.filter(F.col("segment") == co.LIVE)
+    users = cohort_users(spark, data_dir, **{k: v for k, v in cohort_args.items() if k != "cutoff"})
+    found = rec.recommendation_hits(users, past, later, recommend(as_read_back(past)), MIN_LISTENERS).checkpoint()
+    hits, told = found.agg(F.sum("hits"), F.sum("recommended")).first()
+    log.info("%d of %d recommendations were played (%.2f %%)", hits or 0, told or 0, 100 * (hits or 0) / (told or 1))
+    return found
+
+
 # Reference SQL (DuckDB, tables as views) for the recommender inputs.
 
 USER_TRACK_COUNTS_SQL = f"""

@@ -17,10 +17,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.text import empty_to_null
+from earshot.storage import new_location
 
 # Fields of a raw log line, in file order.
 LOG_FIELDS = ("user_id", "played_at", "artist_id", "artist_name", "track_id", "track_name")
@@ -116,6 +117,33 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
 
 
+def stage_text_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of a folder of text files with the place of each: ``file, block, row, line``.
+
+    A large file is read in blocks by several tasks.  ``row`` grows within a block; the lines
+    are written to the shared folder, so that it stays the same however often they are read.
+    """
+    staged = new_location(spark, "text-lines")
+    spark.read.option("lineSep", "\n").text(folder).select(
+        F.struct("_metadata.file_name", "_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+        F.col("value").alias("line"),
+    ).write.parquet(staged)
+    return spark.read.parquet(staged)
+
+
+def number_staged_lines(staged: DataFrame) -> DataFrame:
+    """``line_no, line``: positions from 1 over all files in name order, without gaps."""
+    blocks = staged.groupBy("file", "block").agg(F.count(F.lit(1)).alias("_n"), F.min("row").alias("_first"))
+    # One row for each block of a file, so this window sorts few rows.
+    before = Window.orderBy("file", "block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    return staged.join(offsets, ["file", "block"]).select(
+        (F.col("_before") + F.col("row") - F.col("_first") + 1).alias("line_no"), "line"
+    )
+
+
 def read_plays_tsv(spark: SparkSession, path: str, columns: Sequence[str] = KEYED_FIELDS) -> DataFrame:
     """Read written play files leniently into named text columns (empty is NULL)."""
     return lenient_fields(read_text_lines(spark, path), columns)
