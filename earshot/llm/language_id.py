@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,17 +65,31 @@ def _triple_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch([pa.array([language] * len(at), pa.string()), pa.array(at), pa.array(counts[at])], ["lang", "bucket", "n"])
 
 
+def _drawn(docs: DataFrame, most_examples: int) -> DataFrame:
+    """(text, lang) of all rows of a language, or of about ``most_examples`` if it has more.
+
+    The rows with the lowest hash are always among them, so that no language goes without.
+    """
+    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"), "lang").dropna(subset=["text", "lang"])
+    docs = docs.withColumn("drawn", F.xxhash64("doc_id", "text"))
+    share = F.lit(float(most_examples)) / F.count(F.lit(1))
+    last = F.when(share < 1, (share * 2.0**64 - 2.0**63).cast("bigint")).otherwise(F.lit((1 << 63) - 1))
+    lasts = docs.groupBy("lang").agg(F.greatest(last, F.min("drawn")).alias("last"))
+    # One row for each language.
+    return docs.join(F.broadcast(lasts), "lang").where("drawn <= last").select("text", "lang")
+
+
 def learn(docs: DataFrame, most_examples: int = MOST_EXAMPLES) -> Profiles:
-    """Profiles from at most ``most_examples`` rows of ``docs`` (doc_id, text, lang), drawn by a hash of their ids."""
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"), "lang").dropna()
-    drawn = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_examples).distinct()
-    # The limit bounds what is broadcast.
-    counted = docs.join(F.broadcast(drawn), "doc_id").select("text", "lang").mapInArrow(_triple_counts, "lang string, bucket bigint, n bigint")
-    rows = counted.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).collect()
-    languages = sorted({r["lang"] for r in rows})
+    """A profile of every language in ``docs`` (doc_id, text, lang), from about ``most_examples`` rows of each at most.
+
+    They are drawn by a hash of id and text.  Rows without id count like all others.
+    """
+    counted = _drawn(docs, most_examples).mapInArrow(_triple_counts, "lang string, bucket bigint, n bigint")
+    found = counted.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
+    languages = sorted(found.column("lang").unique().to_pylist())
     counts = np.full((BUCKETS, len(languages) + 1), 0.02)
-    for r in rows:
-        counts[r["bucket"], languages.index(r["lang"])] += r["n"]
+    column = pc.index_in(found.column("lang"), pa.array(languages, pa.string())).to_numpy()
+    counts[found.column("bucket").to_numpy(), column] += found.column("n").to_numpy()
     return Profiles([*languages, UNKNOWN], np.log(counts / counts.sum(axis=0)).astype(np.float32))
 
 

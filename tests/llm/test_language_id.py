@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from earshot.llm.language_id import identify, learn
+from earshot.llm.language_id import _drawn, identify, learn
 
 SOUNDS = {"aa": ["ka", "to", "mi", "shi"], "bb": ["sch", "ung", "ein", "er"], "cc": ["ção", "lh", "es", "to"]}
 
@@ -40,3 +40,16 @@ def test_markup_and_host_decide_where_the_text_does_not(spark):
     texts = spark.createDataFrame(rows, "doc_id bigint, text string, declared string, host string")
     found = {r.doc_id: r.language for r in identify(texts, profiles).where("doc_id >= 1000").collect()}
     assert found == {1000: "aa", 1001: "cc", 1002: "cc", 1003: "aa", 1004: "cc"}
+
+
+def test_a_rare_language_gets_a_profile_from_a_bounded_sample(spark):
+    rng = random.Random(3)
+    rows = [(i, text(rng, "aa", 20), "aa") for i in range(3000)]
+    rows += [(5000 + i, text(rng, "bb", 20), "bb") for i in range(2)] + [(None, text(rng, "cc", 20), "cc")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    drawn = {r.lang: r["count"] for r in _drawn(docs, 100).groupBy("lang").count().collect()}
+    assert 50 < drawn.pop("aa") < 150 and drawn == {"bb": 2, "cc": 1}
+    for most in (1, 100):
+        assert learn(docs, most).languages == ["aa", "bb", "cc", "und"]
+    copies = spark.createDataFrame([(1, "ka to", "aa")] * 50, docs.schema)
+    assert learn(copies, 1).languages == ["aa", "und"]
