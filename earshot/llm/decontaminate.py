@@ -132,7 +132,8 @@ def _mark(batches: Iterator[pa.RecordBatch], block: Block, with_text: bool) -> I
 
 def _dealt(items: DataFrame, most: int) -> DataFrame:
     """Items with the number of their block; a block has about ``most`` bytes."""
-    part = F.pmod(F.xxhash64("item_id"), F.lit(4096))
+    # By text too, so that the texts of one id are dealt to several blocks.
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(4096))
     size = F.sum(F.octet_length("text") + 64)
     parts = items.groupBy(part.alias("part")).agg(size.alias("size"))
     # The running sum has a row for each of the parts, however many items there are.
@@ -152,7 +153,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, width: int = 10, block
     schema = "doc_id bigint, text string, n_words bigint, hits array<bigint>, items array<string>"
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     marked = texts.selectExpr("doc_id", "text", "0L AS n_words", "CAST(array() AS array<bigint>) AS hits", "CAST(array() AS array<string>) AS items")
-    items = benchmark.select("item_id", F.col("text").cast("string").alias("text")).where("item_id IS NOT NULL AND text IS NOT NULL")
+    items = benchmark.select("item_id", F.col("text").cast("string").alias("text")).where("item_id IS NOT NULL AND text IS NOT NULL").distinct()
     dealt = _dealt(items, block_bytes)
     numbers = sorted(row["block"] for row in dealt.select("block").distinct().collect())
     for number in numbers or [-1]:

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from earshot.llm.decontaminate import benchmark_hits
+from earshot.llm.decontaminate import _dealt, benchmark_hits
 
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
 
@@ -55,6 +55,17 @@ def test_same_as_a_search_at_every_word(spark, block_bytes):
     assert found == by_search(docs, items, 5)
 
 
+def test_one_item_with_many_texts_is_dealt_to_several_blocks(spark):
+    items = [(1, f"alpha{i} beta gamma{i}") for i in range(200)]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    size = sum(len(t) + 64 for _, t in items)
+    blocks = [r["count"] for r in _dealt(benchmark, size // 5).groupBy("block").count().collect()]
+    assert len(blocks) >= 5 and sum(blocks) == 200 and max(blocks) < 60
+    docs = [(i, f"x {t} y") for i, (_, t) in enumerate(items[:20])] + [(20, "alpha1 gamma1")]
+    found = benchmark_hits(spark.createDataFrame(docs, "doc_id bigint, text string"), benchmark, 3, size // 2).collect()
+    assert {r.doc_id: (r.hits, r["items"]) for r in found} == {i: ([1, 2, 3], ["1"]) for i in range(20)} | {20: ([], [])}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id bigint, text string")
     none = spark.createDataFrame([], "item_id bigint, text string")
