@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.llm.bpe import decode, encode
+from earshot.llm.centroids import cluster_vectors
 from earshot.llm.decontaminate import benchmark_hits
 from earshot.llm.exact_dedup import exact_duplicates
 from earshot.llm import language_id
 from earshot.llm.license_scan import find_licences
+from earshot.llm.line_dedup import remove_repeated_lines
 from earshot.llm.secret_scan import find_secrets
 from earshot.llm.simhash import near_duplicates
 from earshot.llm.substring_dedup import remove_repeated_passages
@@ -131,3 +133,15 @@ def languages_of_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     of_pages = language_id.identify(pages, profiles).withColumnRenamed("doc_id", "page_id")
     of_documents = language_id.identify(docs.select("doc_id", "text", F.col("source").alias("host")), profiles)
     return of_documents.unionByName(of_pages, allowMissingColumns=True)
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without the lines of 20 characters or more that three or more of them share."""
+    kept = remove_repeated_lines(_table(spark, data_dir, "documents"), least=20, most_documents=2)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def clustered_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings around 40 centroids, with a digest of each vector's centroid."""
+    found = cluster_vectors(_table(spark, data_dir, "embeddings"), dimensions=64, k=40, rounds=5)
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid")
