@@ -5,7 +5,7 @@ tracks heard by at least ``min_listeners`` users.  Users and tracks get dense
 integer ids by frequency through a distributed numbering (a label dictionary
 never goes through the driver).  MLlib's implicit ALS (Hu, Koren and
 Volinsky, 2008) fits the factors; each user's best ``pool`` tracks are
-scored, heard ones removed, the best ``n`` kept, decoded and nested into one
+searched, heard ones removed, the best ``n`` kept, decoded and nested into one
 row per user.
 """
 
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.text import implicit_rating, round_score
+from earshot.operators.best_tracks import best_tracks
 from earshot.operators.numbering import number_rows
 
 USER = "user"
@@ -165,12 +166,31 @@ def model_factors(model: ALSModel) -> DataFrame:
     )
 
 
+def _factors(model: ALSModel) -> tuple[DataFrame, DataFrame]:
+    return model.userFactors.withColumnRenamed("id", "user_idx"), model.itemFactors.withColumnRenamed("id", "track_idx")
+
+
 def candidate_tracks(model: ALSModel, pool: int = 1010) -> DataFrame:
     """Each user's best ``pool`` tracks by score, heard ones included.
 
-    ``user_idx, recommendations: array<struct<track_idx, rating>>``.
+    ``user_idx, recommendations: array<struct<track_idx, rating>>, scored``.
+    """
+    users, tracks = _factors(model)
+    return best_tracks(users.withColumn("heard", F.lit(None).cast("array<int>")), tracks, pool)
+
+
+def heard_tracks(pairs: DataFrame) -> DataFrame:
+    """One row per user with the ids of all heard tracks, at most as many as there are tracks."""
+    return pairs.groupBy("user_idx").agg(F.sort_array(F.collect_set("track_idx")).alias("heard"))
+
+
+def unheard_tracks(model: ALSModel, heard: DataFrame, n: int = 10, pool: int = 1010) -> DataFrame:
+    """Each user's ``n`` best tracks outside ``heard`` (user_idx, heard), from the pool of the best ``pool``.
+
+    Columns as in :func:`candidate_tracks`; a user whose pool was heard throughout has an empty array.
     """
-    return model.recommendForAllUsers(pool)
+    users, tracks = _factors(model)
+    return best_tracks(users.join(heard, "user_idx", "left"), tracks, pool, n)
 
 
 def flatten_candidates(candidates: DataFrame) -> DataFrame:

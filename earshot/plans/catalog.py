@@ -117,13 +117,15 @@ def catalog_of(rows: DataFrame, cutoff: str = co.DEFAULT_CUTOFF) -> DataFrame:
     return cat.build_catalog(cat.ranked_sources(rows, cutoff)).checkpoint(eager=True)
 
 
-def cohort_catalog(spark: SparkSession, data_dir: str, **cohort_args) -> DataFrame:
-    """The catalog of the drawn cohort's plays, exported and stored."""
+def cohort_catalog(
+    spark: SparkSession, data_dir: str, target: str | None = None, export_target: str | None = None, **cohort_args
+) -> DataFrame:
+    """The catalog of the drawn cohort's plays, exported and stored at ``target``, replacing both."""
     rows = draw_cohort(spark, data_dir, **cohort_args)
     return publish_catalog(
         catalog_of(rows, cohort_args.get("cutoff", co.DEFAULT_CUTOFF)),
-        new_location(spark, "cohort-catalog-json"),
-        new_location(spark, "cohort-catalog-store"),
+        export_target or new_location(spark, "cohort-catalog-json"),
+        target or new_location(spark, "cohort-catalog-store"),
     )
 
 

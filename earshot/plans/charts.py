@@ -70,8 +70,10 @@ def top_listeners_of_artist(
     return st.top_listeners(plays, wanted, n)
 
 
-def cohort_batch_reports(spark: SparkSession, data_dir: str, n_top: int = TOP_N, **cohort_args) -> DataFrame:
-    """Draw the cohort, write its files, read the history back, store its charts.
+def cohort_batch_reports(
+    spark: SparkSession, data_dir: str, n_top: int = TOP_N, target: str | None = None, **cohort_args
+) -> DataFrame:
+    """Draw the cohort, write its files, read the history back, store its charts at ``target``, replacing it.
 
     ``cohort_args`` (min_plays, n, seed, cutoff) go to the draw.
     """
@@ -79,7 +81,7 @@ def cohort_batch_reports(spark: SparkSession, data_dir: str, n_top: int = TOP_N,
     history_target = new_location(spark, "cohort-history")
     write_cohort_files(rows, history_target, new_location(spark, "cohort-live"))
     written = read_plays_tsv(spark, history_target)
-    return store_stats(written, new_location(spark, "cohort-stats"), n_top)
+    return store_stats(written, target or new_location(spark, "cohort-stats"), n_top)
 
 
 def cohort_history(spark: SparkSession, data_dir: str, **cohort_args) -> DataFrame:

@@ -18,9 +18,10 @@ from earshot.operators.stats import as_read_back, track_labels
 from earshot.plans.charts import cohort_history
 from earshot.plans.cohort import cohort_users, draw_cohort
 from earshot.plans.sql_parts import RATED_PAIRS
-from earshot.plans.tables import history
+from earshot.plans.tables import history, read_table
 from earshot.sources.files import read_collection, replace_collection
 from earshot.storage import new_location
+from earshot.streaming.events import decode_events
 
 log = logging.getLogger(__name__)
 
@@ -118,12 +119,17 @@ def recommend(
     max_iter: int = 10,
     reg: float = 0.1,
     seed: int = 42,
+    blocks: int = rec.ALS_BLOCKS,
+    also_heard: DataFrame | None = None,
 ) -> DataFrame:
     """History plays to at most ``n`` unheard shared tracks per user, nested.
 
     The pool is cut to ``pool`` before heard tracks are removed, so a heavy
-    listener can get fewer than ``n``.  Empty ratings give an empty result.
-    The result is checkpointed so the model is not refitted by later actions.
+    listener can get fewer than ``n``.  Tracks in ``also_heard`` (user_id, track_key) are
+    removed, too, without a part in the model.  ``blocks`` is for :func:`rec.train_als`.
+    Empty ratings give an empty result.
+    The result is checkpointed so the model is not refitted by later actions; the share of
+    user-track pairs that were scored goes to the log.
     """
     spark = plays.sparkSession
     ratings, dictionary = ratings_of(plays, min_listeners)
@@ -131,9 +137,17 @@ def recommend(
     try:
         if ratings.isEmpty():
             return spark.createDataFrame([], RECOMMENDATION_SCHEMA)
-        model = rec.train_als(ratings, rank=rank, max_iter=max_iter, reg=reg, seed=seed)
-        candidates = rec.flatten_candidates(rec.candidate_tracks(model, pool))
-        top = rec.top_per_user(rec.exclude_heard(candidates, ratings), n)
+        model = rec.train_als(ratings, rank=rank, max_iter=max_iter, reg=reg, seed=seed, blocks=blocks)
+        heard = ratings.select("user_idx", "track_idx")
+        if also_heard is not None:
+            known = also_heard.join(rec.user_index(dictionary), "user_id").join(rec.track_index(dictionary), "track_key")
+            heard = heard.union(known.select("user_idx", "track_idx"))
+        found = rec.unheard_tracks(model, rec.heard_tracks(heard), n, pool).checkpoint(eager=True)
+        users, scored = found.agg(F.count(F.lit(1)), F.sum("scored")).first()
+        log.info("%.1f %% of all user-track pairs were scored", 100 * scored / (users * model.itemFactors.count()))
+        top = found.select("user_idx", F.posexplode("recommendations").alias("_place", "_track")).select(
+            "user_idx", (F.col("_place") + 1).alias("rank"), "_track.track_idx", F.col("_track.rating").alias("score")
+        )
         labels = track_labels(plays.join(ratings.select("track_key").distinct(), "track_key", "left_semi"))
         decoded = rec.decode_recommendations(top, dictionary, labels)
         nested = rec.nest_recommendations(decoded, computed_at or now_iso())
@@ -148,16 +162,29 @@ def store_recommendations(nested: DataFrame, target: str) -> DataFrame:
     return read_collection(nested.sparkSession, target)
 
 
-def recommend_tracks(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def recommend_tracks(
+    spark: SparkSession, data_dir: str, target: str | None = None, blocks: int = rec.ALS_BLOCKS
+) -> DataFrame:
     """Recommend tracks to every listener and store them at ``target``, replacing earlier ones."""
-    return store_recommendations(recommend(history(spark, data_dir)), target or new_location(spark, "recommendations"))
+    found = recommend(history(spark, data_dir), blocks=blocks)
+    return store_recommendations(found, target or new_location(spark, "recommendations"))
+
 
+def fresh_recommendations(
+    spark: SparkSession, data_dir: str, target: str | None = None, blocks: int = rec.ALS_BLOCKS
+) -> DataFrame:
+    """As :func:`recommend_tracks`, but without what listeners have meanwhile played in the live stream."""
+    live = decode_events(read_table(spark, data_dir, "play_messages")).select("user_id", "track_key").dropna()
+    found = recommend(history(spark, data_dir), blocks=blocks, also_heard=live.distinct())
+    return store_recommendations(found, target or new_location(spark, "fresh-recommendations"))
 
-def cohort_recommendations(spark: SparkSession, data_dir: str, **cohort_args) -> DataFrame:
-    return store_recommendations(
-        recommend(cohort_history(spark, data_dir, **cohort_args)),
-        new_location(spark, "cohort-recommendations"),
-    )
+
+def cohort_recommendations(
+    spark: SparkSession, data_dir: str, target: str | None = None, blocks: int = rec.ALS_BLOCKS, **cohort_args
+) -> DataFrame:
+    """Recommend tracks to the drawn cohort and store them at ``target``, replacing earlier ones."""
+    found = recommend(cohort_history(spark, data_dir, **cohort_args), blocks=blocks)
+    return store_recommendations(found, target or new_location(spark, "cohort-recommendations"))
 
 
 def evaluate_recommendations(spark: SparkSession, data_dir: str, **cohort_args) -> DataFrame:

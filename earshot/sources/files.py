@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from earshot.operators.numbering import PID, ROW, sorted_frozen
 from earshot.sources.log import tsv_line
+from earshot.storage import publish, published
 
 
 def write_lines(lines: DataFrame, path: str, line_col: str = "line") -> None:
@@ -88,12 +89,36 @@ def write_collection(
         writer.save(target)
 
 
+SLOTS = ("slot=a", "slot=b")
+
+
+def current_slot(spark: SparkSession, store: str) -> str | None:
+    """The folder with a store's current content; None for a store that is a plain folder, or absent."""
+    state = published(spark, store)
+    return f"{store.rstrip('/')}/{state['slot']}" if state else None
+
+
+def spare_slot(spark: SparkSession, store: str) -> str:
+    """The folder to write a store's next content to, which no reader of the current one uses."""
+    current = current_slot(spark, store)
+    return f"{store.rstrip('/')}/{next(slot for slot in SLOTS if not (current or '').endswith(slot))}"
+
+
+def switch_to(spark: SparkSession, slot: str) -> None:
+    """Make a completely written slot the current content of its store."""
+    store, name = slot.rsplit("/", 1)
+    publish(spark, store, {"slot": name})
+
+
 def read_collection(
     spark: SparkSession, target: str | None, fmt: str = "parquet", options: dict | None = None
 ) -> DataFrame:
-    """Read a store written by :func:`write_collection`."""
+    """Read a store written by :func:`write_collection` or :func:`replace_collection`.
+
+    What it returns stays readable while the store is replaced once.
+    """
     reader = spark.read.format(fmt).options(**(options or {}))
-    return reader.load() if target is None else reader.load(target)
+    return reader.load() if target is None else reader.load(current_slot(spark, target) or target)
 
 
 class DuplicateKeyError(ValueError):
@@ -113,13 +138,19 @@ def check_unique(df: DataFrame, key: Sequence[str]) -> None:
 def replace_collection(
     df: DataFrame, target: str | None, key: Sequence[str], fmt: str = "parquet", options: dict | None = None
 ) -> None:
-    """Fully refresh a keyed store: check key uniqueness, then overwrite.
+    """Fully refresh a keyed store: check key uniqueness, write the rows aside, then switch to them.
 
-    A repeated key fails the job before anything is written, so the store
-    keeps its earlier content.
+    The store at ``target`` has two slots, and each refresh overwrites the one that isn't current.
+    A job that fails or is killed at any point, also because a key repeats, leaves the store with
+    its earlier content.  A connector without ``target`` overwrites in its own way.
     """
     check_unique(df, key)
-    write_collection(df, target, "overwrite", fmt, options)
+    if target is None:
+        write_collection(df, target, "overwrite", fmt, options)
+        return
+    slot = spare_slot(df.sparkSession, target)
+    write_collection(df, slot, "overwrite", fmt, options)
+    switch_to(df.sparkSession, slot)
 
 
 def archive(df: DataFrame, uri: str, fmt: str = "parquet") -> DataFrame:

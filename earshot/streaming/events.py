@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.operators.numbering import number_rows
-from earshot.storage import path_exists
+from earshot.storage import path_exists, publish, published
 
 MESSAGE_FIELDS = ("user_id", "played_at", "sent_at", "artist_name", "track_name", "track_key")
 MESSAGE_SCHEMA = ", ".join(f"{f} STRING" for f in MESSAGE_FIELDS)
@@ -46,13 +46,14 @@ def encode_events(plays: DataFrame, sent_at: str | Column | None = None) -> Data
 def decode_events(messages: DataFrame) -> DataFrame:
     """Parse ``value`` into the six text fields; bad JSON gives all NULL.
 
-    Unknown fields are ignored and missing or null fields are NULL.  Other
-    record columns (partition, offset, ...) are kept in front.
+    Unknown fields are ignored and missing or null fields are NULL.  Text is kept as it is; a
+    field that holds a number gives that number's text in Spark's own form (``12.50`` becomes
+    ``12.5``).  Other record columns (partition, offset, ...) are kept in front.
     """
     keep = [c for c in messages.columns if c not in ("key", "value")]
     # As the only element of an array, a value with anything behind its object is invalid.
     text = F.concat(F.lit("["), F.col("value").cast("string"), F.lit("]"))
-    parsed = F.from_json(text, f"array<struct<{MESSAGE_SCHEMA.replace(' STRING', ': STRING')}>>", {"allowSingleQuotes": "false"})
+    parsed = F.from_json(text, f"array<struct<{MESSAGE_SCHEMA.replace(' STRING', ': STRING')}>>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     only = F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
     return messages.select(*keep, only.alias("_m")).select(
         *keep, *[F.col(f"_m.{f}").alias(f) for f in MESSAGE_FIELDS]
@@ -113,6 +114,25 @@ def publish_events(
     ).write.mode("append").parquet(target)
 
 
+def publish_replay(
+    encoded: DataFrame, target: str, progress: str, step: int = 1_000_000, order: str = "replay_pos", **publish_args
+) -> int:
+    """Send keyed records in ``order``, in slices of ``step``, and go on where an earlier call stopped.
+
+    The last position sent is kept at ``progress``, so that a call after a failure repeats one
+    slice at most, as a producer's retry would.  Positions count from 1 and must be the same in each
+    call.  Returns the number of slices that this call sent.
+    """
+    spark, slices = encoded.sparkSession, 0
+    sent = (published(spark, progress) or {"sent": 0})["sent"]
+    last = encoded.agg(F.max(order)).first()[0] or 0
+    while sent < last:
+        publish_events(encoded.where((F.col(order) > sent) & (F.col(order) <= sent + step)), target, order, **publish_args)
+        sent, slices = min(sent + step, last), slices + 1
+        publish(spark, progress, {"sent": sent})
+    return slices
+
+
 def read_event_stream(
     spark: SparkSession,
     source: str | None,

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from earshot.streaming.events import decode_events, read_event_stream
-from earshot.streaming.store import run_number, upsert_counts
+from earshot.streaming.store import Compaction, run_number
 from earshot.streaming.windows import (
     ALLOWED_LATENESS,
     WINDOW_SIZE,
@@ -33,6 +33,10 @@ TRIGGER_EVERY = "10 seconds"
 # Rows per written file of a micro-batch: small batches become one file
 # instead of one per state partition.
 ROWS_PER_FILE = 1_000_000
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def live_counts(
@@ -47,8 +51,8 @@ def live_counts(
     return sliding_track_counts(events, size, slide)
 
 
-def store_sink(store: str, run: int = 0, leaders: int = 3):
-    """The ``foreachBatch`` function: upsert the changed rows, log the leaders.
+def store_sink(store: Compaction, run: int = 0, leaders: int = 3):
+    """The ``foreachBatch`` function: upsert the changed rows, log the leaders, start a merge of old batches.
 
     The batch is persisted so the count, the upsert and the leader report
     read it once; an empty batch writes nothing.
@@ -61,7 +65,7 @@ def store_sink(store: str, run: int = 0, leaders: int = 3):
             if rows == 0:
                 return
             files = max(1, -(-rows // ROWS_PER_FILE))
-            if upsert_counts(batch.coalesce(files), store, batch_id, run):
+            if store.upsert(batch.coalesce(files), batch_id, run):
                 for row in batch_leaders(batch, leaders).collect():
                     log.info(
                         "batch %d [%s -> %s] %s - %s: %d",
@@ -72,6 +76,7 @@ def store_sink(store: str, run: int = 0, leaders: int = 3):
                         row["track_name"],
                         row["plays"],
                     )
+                store.start()
         finally:
             batch.unpersist()
 
@@ -84,24 +89,33 @@ def start_live_counts(
     checkpoint: str,
     trigger_every: str | None = TRIGGER_EVERY,
     available_now: bool = False,
+    compaction: Compaction | None = None,
     **window_args,
 ) -> StreamingQuery:
-    """Start the stream that keeps ``store`` up to date.
+    """Start the stream that keeps ``store`` up to date, and small by ``compaction`` beside it.
 
     ``available_now`` processes what the source holds and stops; otherwise a
-    micro-batch runs every ``trigger_every``.
+    micro-batch runs every ``trigger_every``.  Window state is kept in RocksDB on the executors'
+    disks, with its changes saved to the checkpoint, so that it may outgrow their memory.  A
+    checkpoint keeps the kind of state that it started with.
     """
+    spark = records.sparkSession
     counts = live_counts(records, **window_args)
-    writer = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(store_sink(store, run_number(records.sparkSession, store, checkpoint)))
-        .option("checkpointLocation", checkpoint)
-    )
+    sink = store_sink(compaction or Compaction(spark, store), run_number(spark, store, checkpoint))
+    writer = counts.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif trigger_every:
         writer = writer.trigger(processingTime=trigger_every)
-    return writer.start()
+    # A stream copies the session's settings when it starts.
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    try:
+        for name, value in STATE_SETTINGS.items():
+            spark.conf.set(name, value)
+        return writer.start()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def run_until_caught_up(
@@ -112,10 +126,15 @@ def run_until_caught_up(
     glob: str | None = None,
     starting: str = "earliest",
     options: dict | None = None,
+    compaction: Compaction | None = None,
     **window_args,
 ) -> None:
     """Process everything the file topic holds now, then stop."""
     records = read_event_stream(spark, source, starting, checkpoint=checkpoint, glob=glob, options=options)
-    query = start_live_counts(records, store, checkpoint, available_now=True, **window_args)
-    query.awaitTermination()
+    compaction = compaction or Compaction(spark, store)
+    query = start_live_counts(records, store, checkpoint, available_now=True, compaction=compaction, **window_args)
+    try:
+        query.awaitTermination()
+    finally:
+        compaction.wait()
 

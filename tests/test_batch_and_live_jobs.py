@@ -12,7 +12,7 @@ from earshot.operators.playlists import add_recommended
 from earshot.operators.recommend import recommendation_hits
 from earshot.plans import catalog, charts, cohort, live, recommend
 from earshot.plans.log import load_play_files
-from earshot.plans.refresh import refresh_batch_store
+from earshot.plans.refresh import read_batch_store, refresh_batch_store
 
 ARGS = {"min_plays": 100, "n": 5, "seed": 42, "table": "listen_log"}
 NESTED = "user_id string, recommendations array<struct<track_key:string>>"
@@ -76,7 +76,7 @@ def test_a_refresh_replaces_all_collections(spark, data_root, scratch):
     jobs = (catalog.cohort_catalog, charts.cohort_batch_reports, recommend.cohort_recommendations)
     assert tuple(counts) == tuple(job(spark, folder, **ARGS).count() for job in jobs)
     assert counts == refresh_batch_store(spark, folder, scratch, **ARGS).first()
-    keys = spark.read.parquet(f"{scratch}/catalog").agg(F.count_distinct("track_key")).first()[0]
+    keys = read_batch_store(spark, scratch, "catalog").agg(F.count_distinct("track_key")).first()[0]
     assert keys == counts.catalog
 
 
