@@ -9,14 +9,14 @@ SHARES = 1000
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
-    """``rows`` with the columns of their group in ``groups`` (key, size, ...); rows without one go.
+    """``rows`` with the columns of their group in ``groups`` (key, size, ...), null for rows without one.
 
     ``size`` is how many of the rows a group has.  Groups with more than one in ``SHARES`` of all
     are broadcast, of which there are fewer than ``SHARES``, and their rows stay where they are.
-    Only the rows of the other groups are shuffled.  Both tables are read twice: store them first.
+    Only the rows of the other groups are shuffled.  Both tables are read twice: store ``groups`` first.
     """
     total = groups.agg(F.sum(size)).first()[0] or 0
     crowded = groups.where(F.col(size) * SHARES > total)
     others = groups.where(F.col(size) * SHARES <= total)
     stay = rows.join(F.broadcast(crowded), key)
-    return stay.unionByName(rows.join(F.broadcast(crowded.select(key)), key, "left_anti").join(others, key))
+    return stay.unionByName(rows.join(F.broadcast(crowded.select(key)), key, "left_anti").join(others, key, "left"))

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earshot.llm.crowded import join_groups
 from earshot.llm.words import text_parts
 from earshot.storage import checkpoint_root
 
@@ -63,11 +64,11 @@ def exact_duplicates(docs: DataFrame, modulus: int = MODULUS) -> DataFrame:
     prints = docs.mapInArrow(
         lambda batches: _prints(batches, modulus, False), "doc_id bigint, print string, text_sha256 string"
     ).checkpoint()
-    shared = prints.groupBy("print").count().where("count > 1").select("print")
+    shared = prints.groupBy("print").agg(F.count(F.lit(1)).alias("n")).where("n > 1").checkpoint()
+    chunked = docs.select("text").mapInArrow(lambda batches: _prints(batches, modulus, True), "print string, chunks array<binary>")
     mixed = (
-        docs.select("text")
-        .mapInArrow(lambda batches: _prints(batches, modulus, True), "print string, chunks array<binary>")
-        .join(shared, "print", "left_semi")
+        join_groups(chunked, shared, "print", "n")
+        .where("n IS NOT NULL")
         .select("print", F.posexplode("chunks").alias("place", "chunk"))
         .groupBy("print", "place")
         .agg((F.min("chunk") != F.max("chunk")).alias("differ"))
@@ -77,7 +78,12 @@ def exact_duplicates(docs: DataFrame, modulus: int = MODULUS) -> DataFrame:
     )
     # Different texts of one fingerprint, if there ever are any, are told apart by their digests.
     keyed = prints.join(mixed, "print", "left").withColumn("print", F.expr("IF(differ, text_sha256, print)")).drop("differ")
-    groups = keyed.groupBy("print").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    return keyed.join(groups, "print").select(
-        "doc_id", "keep_id", "group_size", F.expr("keep_id IS NULL OR doc_id <=> keep_id").alias("kept"), "text_sha256"
+    groups = keyed.groupBy("print").agg(F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("n")).where("n > 1").checkpoint()
+    found = join_groups(keyed, groups, "print", "n")
+    return found.select(
+        "doc_id",
+        F.expr("IF(n IS NULL, doc_id, last)").alias("keep_id"),
+        F.coalesce("n", F.lit(1)).cast("bigint").alias("group_size"),
+        F.expr("n IS NULL OR last IS NULL OR doc_id <=> last").alias("kept"),
+        "text_sha256",
     )

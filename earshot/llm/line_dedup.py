@@ -166,7 +166,7 @@ def remove_repeated_lines(docs: DataFrame, least: int = 20, most_documents: int
     repeated = groups.where((F.col("n") > most_documents) & F.col("last").isNotNull()).checkpoint()
     dropped = (
         join_groups(suspects, repeated, "line", "n")
-        .where("doc_id IS NULL OR doc_id < last")
+        .where("last IS NOT NULL AND (doc_id IS NULL OR doc_id < last)")
         .groupBy(F.col("doc_id").alias("of"), F.col("row_hash").alias("of_hash"))
         .agg(F.collect_set("line").alias("dropped"))
     )

@@ -1,14 +1,17 @@
 """Toxicity of whole texts, from the nearest labelled examples.
 
-Examples and texts are TF-IDF vectors over the words, and beginnings of words, that are
-mostly in toxic examples.  An inverted index
-holds the examples in blocks, with each word's greatest weight in every block.  The sum of a
+Texts are TF-IDF vectors over all their words.  A word's weight also counts how much more often
+toxic examples have it than clean ones, or the other way round ("delta TF-IDF", Martineau and
+Finin, 2009), so that texts are near for what tells the two apart rather than for their subject.
+A word that tells nothing has little weight, and one that no example has would have none.
+
+An inverted index holds the examples in blocks, with each word's greatest weight in every block.  The sum of a
 text's weights times these is the most that any example of a block can reach: blocks are read
 from the highest such bound down, until no other block can hold a nearer example, so that the
-nearest ones by cosine are exact.  Their votes count by cosine, beside a vote of fixed weight
-for what is usual, and give the score; the examples themselves are its evidence.
+nearest ones by cosine are exact.  They vote by cosine, and a logistic curve, fitted to the votes
+that the examples get from each other, turns the share of toxic votes into a probability.
 
-The index is fitted on a bounded sample of labelled rows.  The words' weights cover all documents.
+The index is fitted on a bounded sample of labelled rows.  The words' frequencies cover all documents.
 """
 
 from __future__ import annotations
@@ -19,162 +22,176 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.llm.words import plain_words, text_parts
 from earshot.storage import checkpoint_root
 
-MOST_EXAMPLES = 20_000
-MOST_WORDS = 4_096
-LEAST_ASSOCIATION = 30.0
-NEAREST = 15
-STEM = 4
-BLOCK = 64
-
+MOST_EXAMPLES = 2_000
+"""Labelled rows of each kind, toxic and clean, that the index holds at most."""
 
-def features(text: bytes, wanted: dict[str, int] | None = None) -> dict[str, int]:
-    """How often each word, and each beginning of longer words (with ``*``), is in a text."""
-    found: dict[str, int] = {}
-    for word, n in Counter(b" ".join(plain_words(text)).decode().split(" ")).items():
-        for name in (word, word[:STEM] + "*") if len(word) > STEM else (word,):
-            if name and (wanted is None or name in wanted):
-                found[name] = found.get(name, 0) + n
-    return found
+NEAREST = 15
+BLOCK = 256
+PRIOR = 10.0
+"""Examples' worth of "this word tells nothing" that each word starts from."""
 
 
 class BlockMaxIndex:
-    """Sparse unit vectors, searched by exact cosine."""
-
-    def __init__(self, vectors: list[dict[int, float]], n_words: int, block: int = BLOCK):
-        # Neighbours in this order share words, so that bounds are tight.
-        self.order = sorted(range(len(vectors)), key=lambda i: (sorted(vectors[i]), i))
-        self.block, blocks = block, -(-len(vectors) // block)
-        self.most = np.zeros((n_words, blocks))
-        self.postings: dict[tuple[int, int], tuple[list[int], list[float]]] = {}
-        for at, i in enumerate(self.order):
-            for word, weight in vectors[i].items():
-                b = at // block
-                self.most[word, b] = max(self.most[word, b], weight)
-                places, weights = self.postings.setdefault((word, b), ([], []))
-                places.append(at % block)
-                weights.append(weight)
-        self.postings = {k: (np.array(p), np.array(w)) for k, (p, w) in self.postings.items()}
-
-    def nearest(self, vector: dict[int, float], k: int) -> list[tuple[float, int]]:
-        """(cosine, example) of the k nearest examples that share a word, nearest first.
-
-        Of equally near ones, those that come first in the index are taken.
-        """
-        words = list(vector)
-        bound = np.array([vector[w] for w in words]) @ self.most[words]
-        best: list[tuple[float, int]] = []
+    """Sparse unit vectors, given as (vector, word, weight) entries, searched by exact cosine."""
+
+    def __init__(self, vector: np.ndarray, word: np.ndarray, weight: np.ndarray, n_vectors: int, n_words: int, block: int = BLOCK):
+        self.block, self.n = block, n_vectors
+        blocks = -(-n_vectors // block)
+        order = np.lexsort((vector, word))
+        self.vector, self.weight = vector[order].astype(np.int32), weight[order]
+        cell = word[order] * blocks + self.vector // block
+        # Entries of a word in a block lie between two bounds.
+        self.bounds = np.searchsorted(cell, np.arange(n_words * blocks + 1)).astype(np.int32)
+        self.most = np.zeros((n_words, blocks), np.float32)
+        # Rounded up, so that a bound is never too low.
+        np.maximum.at(self.most.reshape(-1), cell, np.nextafter(self.weight.astype(np.float32), np.float32(2)))
+
+    def nearest(self, word: np.ndarray, weight: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The k nearest vectors that share a word, nearest first, and their cosines; of equals the first ones."""
+        bound, blocks = weight @ self.most[word], self.most.shape[1]
+        cosine, top = np.zeros(blocks * self.block), np.zeros(k)
         for b in np.argsort(-bound, kind="stable").tolist():
-            if bound[b] <= 0 or len(best) == k and bound[b] < -best[-1][0] - 1e-12:
+            if bound[b] * (1 + 1e-6) < top[0] or bound[b] <= 0:
                 break
-            cosine = np.zeros(self.block)
-            for w in words:
-                if (found := self.postings.get((w, b))) is not None:
-                    cosine[found[0]] += vector[w] * found[1]
-            rows = np.flatnonzero(cosine > 0)
-            best = sorted(best + [(-round(float(cosine[r]), 12), b * self.block + r) for r in rows.tolist()])[:k]
-        return [(-c, self.order[at]) for c, at in best]
+            low, high = self.bounds[word * blocks + b], self.bounds[word * blocks + b + 1]
+            size = high - low
+            entry = np.arange(size.sum()) + np.repeat(low - np.cumsum(size) + size, size)
+            found = np.bincount(self.vector[entry] - b * self.block, np.repeat(weight, size) * self.weight[entry], self.block)
+            cosine[b * self.block : (b + 1) * self.block] = found
+            top = np.partition(np.concatenate([top, found]), -k)[-k:]
+        rows = np.flatnonzero((cosine >= top[0]) & (cosine > 0))
+        rows = rows[np.lexsort((rows, -cosine[rows]))][:k]
+        return rows, cosine[rows]
+
+
+def fit_curve(share: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
+    """Slope and offset of the logistic curve through weighted 0 and 1 labels (Platt scaling)."""
+    positive, negative = weight[toxic == 1].sum(), weight[toxic == 0].sum()
+    target = np.where(toxic == 1, (positive + 1) / (positive + 2), 1 / (negative + 2))
+    x, at = np.stack([share, np.ones(len(share))]), np.array([0.0, math.log((positive + 1) / (negative + 1))])
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-np.clip(at @ x, -30, 30)))
+        slope = x @ (weight * (p - target)) + 1e-3 * at
+        at = at - np.linalg.solve((x * (weight * p * (1 - p))) @ x.T + 1e-3 * np.eye(2), slope)
+    return float(max(at[0], 0)), float(at[1])
 
 
 class Model:
-    """Examples (doc_id, toxic, feature counts), with the features' weights in all texts."""
+    """Labelled examples, searched by cosine, and the curve that turns votes into probabilities."""
+
+    def __init__(self, words: list[bytes], weights: np.ndarray, examples: list[tuple[int, int]], index: BlockMaxIndex | None):
+        self.words = {w: i for i, w in enumerate(words)}
+        self.weights, self.examples, self.index = weights, examples, index
+        self.toxic = np.array([toxic for _, toxic in examples], np.float64)
+        self.slope, self.offset, self.usual = 0.0, -30.0, 0.0
+
+    def vector(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """Words of a text and their weights, of length one together."""
+        counts = [(i, n) for word, n in Counter(plain_words(text)).items() if (i := self.words.get(word)) is not None]
+        word, n = np.array(counts, np.int64).reshape(-1, 2).T
+        weight = (1 + np.log(n)) * self.weights[word]
+        return word[weight > 0], weight[weight > 0] / (np.sqrt((weight**2).sum()) or 1)
+
+    def votes(self, text: bytes, itself: int | None = None) -> tuple[float, list[dict[str, float]]]:
+        """Toxic share of the nearest examples' votes, and the examples; ``itself`` has no vote."""
+        if self.index is None:
+            return self.usual, []
+        near, cosine = self.index.nearest(*self.vector(text), NEAREST + (itself is not None))
+        others = [(i, c) for i, c in zip(near.tolist(), cosine.tolist()) if self.examples[i][0] != itself][:NEAREST]
+        if not others:
+            return self.usual, []
+        evidence = [{"doc_id": self.examples[i][0], "cosine": c, "toxic": self.examples[i][1]} for i, c in others]
+        return sum(c * self.toxic[i] for i, c in others) / sum(c for _, c in others), evidence
 
-    def __init__(self, weights: dict[str, float], examples: list[tuple[int, int, dict[str, int]]], usual: float, without: float):
-        self.words = {w: i for i, w in enumerate(weights)}
-        self.weights = list(weights.values())
-        self.examples = [(doc_id, toxic) for doc_id, toxic, _ in examples]
-        self.index = BlockMaxIndex([self.vector(counts) for _, _, counts in examples], len(weights))
-        self.usual, self.without = usual, without
+    def score(self, text: bytes) -> tuple[float, list[dict[str, float]]]:
+        share, evidence = self.votes(text)
+        return 1 / (1 + math.exp(-min(max(self.slope * share + self.offset, -30), 30))), evidence
 
-    def vector(self, counts: dict[str, int]) -> dict[int, float]:
-        raw = {self.words[w]: (1 + math.log(n)) * self.weights[self.words[w]] for w, n in counts.items()}
-        length = math.sqrt(sum(x * x for x in raw.values()))
-        return {w: x / length for w, x in sorted(raw.items())}
 
-    def score(self, text: bytes) -> tuple[float, list[dict[str, float]]]:
-        """Score of a text and its nearest examples; a text without features scores like such examples."""
-        near = self.index.nearest(self.vector(features(text, self.words)), NEAREST)
-        if not near:
-            return self.without, []
-        votes = sum(c * self.examples[i][1] for c, i in near)
-        evidence = [{"doc_id": self.examples[i][0], "cosine": c, "toxic": self.examples[i][1]} for c, i in near]
-        return (votes + self.usual) / (sum(c for c, _ in near) + 1), evidence
-
-
-def _count(batches: Iterator[pa.RecordBatch], wanted: dict[str, int]) -> Iterator[pa.RecordBatch]:
-    """In how many texts each feature is; the empty one stands for all texts."""
-    seen = Counter({"": 0})
+def _count(batches: Iterator[pa.RecordBatch], wanted: set[bytes]) -> Iterator[pa.RecordBatch]:
+    """In how many texts each word is; the empty one stands for all texts."""
+    seen = Counter({b"": 0})
     for _, texts in text_parts(batches):
         for text in texts:
-            seen.update(features(text, wanted).keys())
-            seen[""] += 1
-    yield pa.record_batch([pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())], ["word", "n"])
+            seen.update(wanted.intersection(plain_words(text)))
+            seen[b""] += 1
+    yield pa.record_batch([pa.array(list(seen), pa.binary()), pa.array(list(seen.values()), pa.int64())], ["word", "n"])
 
 
-def _features(batches: Iterator[pa.RecordBatch], wanted: dict[str, int] | None) -> Iterator[pa.RecordBatch]:
-    kind = pa.map_(pa.string(), pa.int64())
+def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different words of each example and how often it has them; an example without words has an empty one."""
     for part, texts in text_parts(batches):
-        counts = [list(features(t, wanted).items()) for t in texts]
-        yield pa.record_batch([part.column("doc_id"), part.column("toxic"), pa.array(counts, kind)], ["doc_id", "toxic", "words"])
+        counts = [Counter(plain_words(text)) or {b"": 1} for text in texts]
+        row = pa.array([i for i, c in enumerate(counts) for _ in c], pa.int64())
+        columns = [*part.select(["doc_id", "toxic"]).take(row).columns, pa.array([w for c in counts for w in c], pa.binary()),
+                   pa.array([n for c in counts for n in c.values()], pa.int64())]
+        yield pa.record_batch(columns, ["doc_id", "toxic", "word", "n"])
 
 
-def _association(total: int, toxic: int) -> Column:
-    """Twice the log-likelihood ratio of "toxic texts have the word more often" for n texts, k of them toxic."""
-    part = lambda k, n: F.when(k > 0, k * F.log(k / n)).otherwise(0.0)
-    k, n = F.col("k"), F.col("n")
-    rest, clean = F.lit(total) - n, F.lit(total - toxic)
-    told = part(k, n) + part(n - k, n) + part(F.lit(toxic) - k, rest) + part(clean - n + k, rest)
-    return 2 * (told - part(F.lit(toxic), F.lit(total)) - part(clean, F.lit(total)))
+def _shares(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
+    for part, texts in text_parts(batches):
+        shares = [model.votes(t, i)[0] for t, i in zip(texts, part.column("doc_id").to_pylist())]
+        yield pa.record_batch([pa.array(shares, pa.float64()), part.column("toxic")], ["share", "toxic"])
 
 
-def learn(docs: DataFrame, labels: DataFrame, most_examples: int = MOST_EXAMPLES, most_words: int = MOST_WORDS) -> Model:
+def learn(docs: DataFrame, labels: DataFrame, most_examples: int = MOST_EXAMPLES) -> Model:
     """A model from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic: 0 or 1).
 
-    At most ``most_examples`` labelled rows are used, drawn by a hash of their ids, and the
-    ``most_words`` features that most surely belong to toxic texts.  Equal texts count once.
+    At most ``most_examples`` toxic and as many clean rows are used, drawn by a hash of their ids;
+    scores are as likely as the labels' shares make them.  Equal texts count once, as toxic if one of them is.
     """
     checkpoint_root(docs.sparkSession)
     labels = labels.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("toxic").cast("int").alias("toxic"))
-    drawn = labels.dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_examples)
+    labels = labels.dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic")).checkpoint()
+    totals = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
+    one_kind = lambda toxic: labels.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_examples)
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     examples = (
-        # The limit bounds what is broadcast.
-        texts.join(F.broadcast(drawn), "doc_id")
+        # The limits bound what is broadcast.
+        texts.join(F.broadcast(one_kind(0).union(one_kind(1))), "doc_id")
         .groupBy("text")
         .agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
         .checkpoint()
     )
-    schema = "doc_id bigint, toxic int, words map<string,bigint>"
-    total, toxic = examples.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    usual = (toxic + 0.5) / (total + 1)
-    chosen = (
-        examples.mapInArrow(lambda batches: _features(batches, None), schema)
-        .select("toxic", F.explode(F.map_keys("words")).alias("word"))
-        .groupBy("word")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("k"))
-        .withColumn("told", _association(total, toxic))
-        .where((F.col("told") >= LEAST_ASSOCIATION) & (2 * F.col("k") > F.col("n")))
-        .orderBy(F.desc("told"), "word")
-        .limit(most_words)
-    )
-    wanted = {word: i for i, word in enumerate(sorted(r["word"] for r in chosen.select("word").collect()))}
-    counted = texts.select("text").mapInArrow(lambda batches: _count(batches, wanted), "word string, n bigint")
-    counts = {r["word"]: r["n"] for r in counted.groupBy("word").agg(F.sum("n").alias("n")).collect()}
-    weights = {word: 1 + math.log(counts[""] / counts[word]) for word in wanted}
-    reduced = examples.mapInArrow(lambda batches: _features(batches, wanted), schema)
-    rows = reduced.orderBy("doc_id").collect()
-    without = [r["toxic"] for r in rows if not r["words"]]
-    return Model(
-        weights,
-        [(r["doc_id"], r["toxic"], r["words"]) for r in rows if r["words"]],
-        usual,
-        (sum(without) + usual) / (len(without) + 1),
-    )
+    # Words of at most twice ``most_examples`` texts.
+    table = examples.mapInArrow(_entries, "doc_id bigint, toxic int, word binary, n bigint").toArrow()
+    entries = table.to_pandas().sort_values(["toxic", "doc_id", "word"])
+    rows = entries[["doc_id", "toxic"]].drop_duplicates()
+    if not rows["toxic"].any():
+        return Model([], np.zeros(0), [], None)
+    ids = {doc_id: i for i, doc_id in enumerate(rows["doc_id"])}
+    entries = entries[entries["word"] != b""]
+    word, words = entries["word"].factorize()
+    words = list(words)
+    counted = texts.select("text").mapInArrow(lambda batches, w=set(words): _count(batches, w), "word binary, n bigint")
+    counts = counted.groupBy("word").agg(F.sum("n").alias("n")).toArrow()
+    frequency = dict(zip(counts.column("word").to_pylist(), counts.column("n").to_pylist()))
+    every = frequency[b""]
+    toxic = entries["toxic"].to_numpy()
+    with_word = [np.bincount(word[toxic == kind], minlength=len(words)) for kind in (0, 1)]
+    sizes = [int((rows["toxic"] == kind).sum()) for kind in (0, 1)]
+    share = [PRIOR * size / sum(sizes) for size in sizes]
+    clean, bad = ((k + s) / (size + 2 * s) if s else np.ones(len(words)) for k, s, size in zip(with_word, share, sizes))
+    weights = (1 + np.log(every / np.array([frequency[w] for w in words]))) * np.abs(np.log(bad / clean))
+    vector = np.array([ids[i] for i in entries["doc_id"]], np.int64)
+    raw = (1 + np.log(entries["n"].to_numpy())) * weights[word]
+    length = np.sqrt(np.bincount(vector, raw**2, len(ids)))
+    some = raw > 0
+    index = BlockMaxIndex(vector[some], word[some], raw[some] / length[vector[some]], len(ids), len(words))
+    model = Model(words, weights, list(rows.itertuples(index=False, name=None)), index)
+    model.usual = totals.get(1, 0) / sum(totals.values())
+    votes = examples.mapInArrow(lambda batches: _shares(batches, model), "share double, toxic int").toArrow()
+    kinds = votes.column("toxic").to_numpy()
+    # Each kind weighs as much as it has labelled rows.
+    weight = np.array([totals.get(kind, 0) / max(size, 1) for kind, size in enumerate(sizes)])
+    model.slope, model.offset = fit_curve(votes.column("share").to_numpy(), kinds, weight[kinds])
+    return model
 
 
 def _scored(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
@@ -188,9 +205,10 @@ def _scored(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.Reco
 def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
     """(doc_id, score, evidence) for each row of ``docs`` (doc_id, text).
 
-    ``score`` is from 0 to 1, higher for toxic texts; ``evidence`` has the nearest examples
-    (doc_id, cosine, toxic), nearest first.  Null and empty texts score like all texts without a
-    telling word, and so do all texts if there are no toxic labels.
+    ``score`` is the probability that the text is toxic; ``evidence`` has the nearest examples
+    (doc_id, cosine, toxic), nearest first.  Texts of any length are compared as a whole.  Null
+    and empty texts, and those without a word of any example, get the labels' usual share as
+    their vote; without toxic labels, all scores are near 0.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return docs.mapInArrow(
