@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.crowded import join_groups
+from earshot.llm.crowded import spread_join
 from earshot.llm.words import text_parts
 from earshot.storage import checkpoint_root
 
@@ -45,7 +45,8 @@ def _prints(batches: Iterator[pa.RecordBatch], modulus: int, with_chunks: bool)
         texts = [text.lower() for text in texts]
         prints = [f"{len(text)}:{fingerprint(text, modulus):x}" for text in texts]
         if with_chunks:
-            yield pa.record_batch([pa.array(prints), pa.array(map(chunks, texts), pa.list_(pa.binary()))], ["print", "chunks"])
+            columns = [part.column("doc_id"), pa.array(prints), pa.array(map(chunks, texts), pa.list_(pa.binary()))]
+            yield pa.record_batch(columns, ["doc_id", "print", "chunks"])
         else:
             digests = [hashlib.sha256(text).hexdigest() for text in texts]
             yield pa.record_batch([part.column("doc_id"), pa.array(prints), pa.array(digests)], ["doc_id", "print", "text_sha256"])
@@ -65,9 +66,9 @@ def exact_duplicates(docs: DataFrame, modulus: int = MODULUS) -> DataFrame:
         lambda batches: _prints(batches, modulus, False), "doc_id bigint, print string, text_sha256 string"
     ).checkpoint()
     shared = prints.groupBy("print").agg(F.count(F.lit(1)).alias("n")).where("n > 1").checkpoint()
-    chunked = docs.select("text").mapInArrow(lambda batches: _prints(batches, modulus, True), "print string, chunks array<binary>")
+    chunked = docs.mapInArrow(lambda batches: _prints(batches, modulus, True), "doc_id bigint, print string, chunks array<binary>")
     mixed = (
-        join_groups(chunked, shared, "print", "n")
+        spread_join(chunked, shared, "print", "n", by="doc_id")
         .where("n IS NOT NULL")
         .select("print", F.posexplode("chunks").alias("place", "chunk"))
         .groupBy("print", "place")
@@ -75,11 +76,12 @@ def exact_duplicates(docs: DataFrame, modulus: int = MODULUS) -> DataFrame:
         .where("differ")
         .select("print", "differ")
         .distinct()
+        .checkpoint()
     )
     # Different texts of one fingerprint, if there ever are any, are told apart by their digests.
     keyed = prints.join(mixed, "print", "left").withColumn("print", F.expr("IF(differ, text_sha256, print)")).drop("differ")
     groups = keyed.groupBy("print").agg(F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("n")).where("n > 1").checkpoint()
-    found = join_groups(keyed, groups, "print", "n")
+    found = spread_join(keyed, groups, "print", "n", by="doc_id")
     return found.select(
         "doc_id",
         F.expr("IF(n IS NULL, doc_id, last)").alias("keep_id"),

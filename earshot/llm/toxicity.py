@@ -32,17 +32,27 @@ MOST_EXAMPLES = 2_000
 """Labelled rows of each kind, toxic and clean, that the index holds at most."""
 
 NEAREST = 15
-BLOCK = 256
+BLOCK = 512
+FREQUENT = 32
+QUERIES = 64
 PRIOR = 10.0
 """Examples' worth of "this word tells nothing" that each word starts from."""
 
 
 class BlockMaxIndex:
-    """Sparse unit vectors, given as (vector, word, weight) entries, searched by exact cosine."""
+    """Sparse unit vectors, given as (vector, word, weight) entries, searched by exact cosine.
+
+    Words of more than one in ``FREQUENT`` vectors have a full column of weights instead of a list
+    of entries, so that many queries are multiplied with them at once; the lists stay short.
+    """
 
     def __init__(self, vector: np.ndarray, word: np.ndarray, weight: np.ndarray, n_vectors: int, n_words: int, block: int = BLOCK):
-        self.block, self.n = block, n_vectors
-        blocks = -(-n_vectors // block)
+        self.block, blocks = block, -(-n_vectors // block)
+        frequent = np.bincount(word, minlength=n_words) * FREQUENT > n_vectors
+        self.column = np.where(frequent, np.cumsum(frequent) - 1, -1)
+        self.full = np.zeros((int(frequent.sum()), blocks * block))
+        self.full[self.column[word[frequent[word]]], vector[frequent[word]]] = weight[frequent[word]]
+        vector, word, weight = (x[~frequent[word]] for x in (vector, word, weight))
         order = np.lexsort((vector, word))
         self.vector, self.weight = vector[order].astype(np.int32), weight[order]
         cell = word[order] * blocks + self.vector // block
@@ -52,20 +62,35 @@ class BlockMaxIndex:
         # Rounded up, so that a bound is never too low.
         np.maximum.at(self.most.reshape(-1), cell, np.nextafter(self.weight.astype(np.float32), np.float32(2)))
 
-    def nearest(self, word: np.ndarray, weight: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The k nearest vectors that share a word, nearest first, and their cosines; of equals the first ones."""
-        bound, blocks = weight @ self.most[word], self.most.shape[1]
-        cosine, top = np.zeros(blocks * self.block), np.zeros(k)
+    def nearest(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each (words, weights): the k nearest vectors that share a word, nearest first, and their cosines.
+
+        Of equally near vectors the first ones are taken.
+        """
+        frequent = np.zeros((len(queries), len(self.full)))
+        for i, (word, weight) in enumerate(queries):
+            column = self.column[word]
+            frequent[i, column[column >= 0]] = weight[column >= 0]
+        known = frequent @ self.full
+        return [self._nearest(w[self.column[w] < 0], x[self.column[w] < 0], c, k) for (w, x), c in zip(queries, known)]
+
+    def _nearest(self, word: np.ndarray, weight: np.ndarray, cosine: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The nearest vectors by ``cosine``, which has the frequent words' part, and the other words."""
+        parts = cosine.reshape(-1, self.block)
+        bound, top = weight @ self.most[word] + parts.max(1), np.zeros(k)
+        read = np.zeros(len(parts), bool)
         for b in np.argsort(-bound, kind="stable").tolist():
             if bound[b] * (1 + 1e-6) < top[0] or bound[b] <= 0:
                 break
-            low, high = self.bounds[word * blocks + b], self.bounds[word * blocks + b + 1]
-            size = high - low
+            at = word * len(parts) + b
+            low, size = self.bounds[at], self.bounds[at + 1] - self.bounds[at]
+            some = size > 0
+            low, size = low[some], size[some]
             entry = np.arange(size.sum()) + np.repeat(low - np.cumsum(size) + size, size)
-            found = np.bincount(self.vector[entry] - b * self.block, np.repeat(weight, size) * self.weight[entry], self.block)
-            cosine[b * self.block : (b + 1) * self.block] = found
-            top = np.partition(np.concatenate([top, found]), -k)[-k:]
-        rows = np.flatnonzero((cosine >= top[0]) & (cosine > 0))
+            parts[b] += np.bincount(self.vector[entry] - b * self.block, np.repeat(weight[some], size) * self.weight[entry], self.block)
+            read[b] = True
+            top = np.partition(np.concatenate([top, parts[b]]), -k)[-k:]
+        rows = np.flatnonzero((cosine >= top[0]) & (cosine > 0) & np.repeat(read, self.block))
         rows = rows[np.lexsort((rows, -cosine[rows]))][:k]
         return rows, cosine[rows]
 
@@ -87,31 +112,40 @@ class Model:
 
     def __init__(self, words: list[bytes], weights: np.ndarray, examples: list[tuple[int, int]], index: BlockMaxIndex | None):
         self.words = {w: i for i, w in enumerate(words)}
-        self.weights, self.examples, self.index = weights, examples, index
-        self.toxic = np.array([toxic for _, toxic in examples], np.float64)
+        self.weights = np.append(weights, 0)
+        self.examples, self.index = examples, index
         self.slope, self.offset, self.usual = 0.0, -30.0, 0.0
 
     def vector(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         """Words of a text and their weights, of length one together."""
-        counts = [(i, n) for word, n in Counter(plain_words(text)).items() if (i := self.words.get(word)) is not None]
-        word, n = np.array(counts, np.int64).reshape(-1, 2).T
-        weight = (1 + np.log(n)) * self.weights[word]
+        counts = Counter(plain_words(text))
+        word = np.array([self.words.get(w, -1) for w in counts], np.int64)
+        weight = (1 + np.log(np.fromiter(counts.values(), np.float64, len(counts)))) * self.weights[word] * (word >= 0)
         return word[weight > 0], weight[weight > 0] / (np.sqrt((weight**2).sum()) or 1)
 
-    def votes(self, text: bytes, itself: int | None = None) -> tuple[float, list[dict[str, float]]]:
-        """Toxic share of the nearest examples' votes, and the examples; ``itself`` has no vote."""
-        if self.index is None:
-            return self.usual, []
-        near, cosine = self.index.nearest(*self.vector(text), NEAREST + (itself is not None))
-        others = [(i, c) for i, c in zip(near.tolist(), cosine.tolist()) if self.examples[i][0] != itself][:NEAREST]
-        if not others:
-            return self.usual, []
-        evidence = [{"doc_id": self.examples[i][0], "cosine": c, "toxic": self.examples[i][1]} for i, c in others]
-        return sum(c * self.toxic[i] for i, c in others) / sum(c for _, c in others), evidence
-
-    def score(self, text: bytes) -> tuple[float, list[dict[str, float]]]:
-        share, evidence = self.votes(text)
-        return 1 / (1 + math.exp(-min(max(self.slope * share + self.offset, -30), 30))), evidence
+    def votes(self, texts: list[bytes], themselves: list[int | None] | None = None) -> Iterator[tuple[float, list[dict[str, float]]]]:
+        """Toxic share of the nearest examples' votes for each text, and these examples.
+
+        Examples that are in ``themselves`` have no vote on their own text.
+        """
+        for at in range(0, len(texts), QUERIES):
+            part = texts[at : at + QUERIES]
+            own = themselves[at : at + QUERIES] if themselves else [None] * len(part)
+            if self.index is None:
+                yield from [(self.usual, [])] * len(part)
+                continue
+            found = self.index.nearest([self.vector(t) for t in part], NEAREST + (themselves is not None))
+            for itself, (near, cosine) in zip(own, found):
+                others = [(*self.examples[i], c) for i, c in zip(near.tolist(), cosine.tolist())]
+                others = [e for e in others if themselves is None or e[0] != itself][:NEAREST]
+                evidence = [{"doc_id": i, "cosine": c, "toxic": toxic} for i, toxic, c in others]
+                share = sum(c * toxic for _, toxic, c in others) / sum(c for *_, c in others) if others else self.usual
+                yield share, evidence
+
+    def scores(self, texts: list[bytes]) -> list[tuple[float, list[dict[str, float]]]]:
+        """Probability that each text is toxic, and its nearest examples."""
+        curve = lambda share: 1 / (1 + math.exp(-min(max(self.slope * share + self.offset, -30), 30)))
+        return [(curve(share), evidence) for share, evidence in self.votes(texts)]
 
 
 def _count(batches: Iterator[pa.RecordBatch], wanted: set[bytes]) -> Iterator[pa.RecordBatch]:
@@ -136,7 +170,7 @@ def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _shares(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
     for part, texts in text_parts(batches):
-        shares = [model.votes(t, i)[0] for t, i in zip(texts, part.column("doc_id").to_pylist())]
+        shares = [share for share, _ in model.votes(texts, part.column("doc_id").to_pylist())]
         yield pa.record_batch([pa.array(shares, pa.float64()), part.column("toxic")], ["share", "toxic"])
 
 
@@ -197,7 +231,7 @@ def learn(docs: DataFrame, labels: DataFrame, most_examples: int = MOST_EXAMPLES
 def _scored(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
     near = pa.list_(pa.struct([("doc_id", pa.int64()), ("cosine", pa.float64()), ("toxic", pa.int32())]))
     for part, texts in text_parts(batches):
-        rows = [model.score(t) for t in texts]
+        rows = model.scores(texts)
         columns = [part.column("doc_id"), pa.array([s for s, _ in rows], pa.float64()), pa.array([e for _, e in rows], near)]
         yield pa.record_batch(columns, ["doc_id", "score", "evidence"])
 

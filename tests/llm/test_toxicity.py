@@ -28,7 +28,7 @@ def test_nearest_are_exact(block):
         query = vector()
         cosine = [sum(x * v.get(w, 0) for w, x in query.items()) for v in vectors]
         want = sorted((c for c in cosine if c > 0), reverse=True)[:7]
-        near, found = index.nearest(np.array(list(query)), np.array(list(query.values())), 7)
+        [(near, found)] = index.nearest([(np.array(list(query)), np.array(list(query.values())))], 7)
         assert found.tolist() == pytest.approx(want, abs=1e-9)
         assert all(abs(cosine[i] - c) < 1e-9 for i, c in zip(near.tolist(), found.tolist()))
 
