@@ -21,7 +21,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.storage import matching_paths, path_exists, publish, published, remove_own
+from earshot.storage import checkpoint_root, matching_paths, path_exists, publish, published, remove_own
 from earshot.streaming.windows import COUNT_COLUMNS
 
 log = logging.getLogger(__name__)
@@ -48,13 +48,17 @@ def _uncovered(batches: list[tuple[int, int]], state: dict) -> list[tuple[int, i
     return [(run, n) for run, n in batches if n > state["upto"].get(str(run), BASE_BATCH - 1)]
 
 
+def next_run(spark: SparkSession, store: str) -> int:
+    """One above all runs that wrote to the store."""
+    merged = (published(spark, store) or NOTHING_MERGED)["upto"]
+    return max([run for run, _ in _batches(spark, store)] + [int(run) for run in merged], default=-1) + 1
+
+
 def run_number(spark: SparkSession, store: str, checkpoint: str) -> int:
     """The run of a stream's checkpoint: one above all runs that the store had at its first start."""
     marker = f"{checkpoint.rstrip('/')}/store-run"
     if not path_exists(spark, marker):
-        merged = (published(spark, store) or NOTHING_MERGED)["upto"]
-        last = max([run for run, _ in _batches(spark, store)] + [int(run) for run in merged], default=-1)
-        spark.createDataFrame([(last + 1,)], "run int").write.parquet(marker)
+        spark.createDataFrame([(next_run(spark, store),)], "run int").write.parquet(marker)
     return spark.read.parquet(marker).first()["run"]
 
 
@@ -113,6 +117,22 @@ def read_store(spark: SparkSession, store: str) -> DataFrame:
     return _latest(versions).select(*COUNT_COLUMNS)
 
 
+def repair_counts(counts: DataFrame, store: str) -> DataFrame:
+    """Bring ``store`` up to complete ``counts``, and report where they differ.
+
+    Returns window_start, window_end, track_key, live_plays (0 without a row) and true_plays for
+    each key of ``counts`` whose plays the store has otherwise.  Only these rows are written, as a
+    run of its own, so no stream should be writing to the store meanwhile.
+    """
+    spark = counts.sparkSession
+    checkpoint_root(spark)
+    known = read_store(spark, store).select(*[F.col(c).alias(f"_{c}") for c in STORE_KEY], F.col("plays").alias("live_plays"))
+    same = [counts[c].eqNullSafe(known[f"_{c}"]) for c in STORE_KEY]
+    found = counts.join(known, same, "left").na.fill(0, ["live_plays"]).where("plays <> live_plays").checkpoint()
+    upsert_counts(found, store, 0, next_run(spark, store))
+    return found.select("window_start", "window_end", "track_key", "live_plays", F.col("plays").alias("true_plays"))
+
+
 def compact_store(spark: SparkSession, store: str, target: str) -> None:
     """Write the current content of ``store`` as the base of a new store."""
     seed_store(read_store(spark, store), target)
