@@ -33,7 +33,7 @@ MOST_EXAMPLES = 2_000
 
 NEAREST = 15
 BLOCK = 512
-FREQUENT = 32
+FREQUENT = 10
 QUERIES = 64
 PRIOR = 10.0
 """Examples' worth of "this word tells nothing" that each word starts from."""
@@ -49,7 +49,7 @@ class BlockMaxIndex:
     def __init__(self, vector: np.ndarray, word: np.ndarray, weight: np.ndarray, n_vectors: int, n_words: int, block: int = BLOCK):
         self.block, blocks = block, -(-n_vectors // block)
         frequent = np.bincount(word, minlength=n_words) * FREQUENT > n_vectors
-        self.column = np.where(frequent, np.cumsum(frequent) - 1, -1)
+        self.column = np.where(frequent, np.cumsum(frequent) - 1, -1).astype(np.int32)
         self.full = np.zeros((int(frequent.sum()), blocks * block))
         self.full[self.column[word[frequent[word]]], vector[frequent[word]]] = weight[frequent[word]]
         vector, word, weight = (x[~frequent[word]] for x in (vector, word, weight))
