@@ -11,8 +11,8 @@ from earshot.plans import refresh
 from earshot.sources.files import read_collection, replace_collection
 from earshot.storage import matching_paths, publish, published
 from earshot.streaming import store as live_store
-from earshot.streaming.events import publish_replay
-from earshot.streaming.store import COUNT_SCHEMA, Compaction, read_store, seed_store, upsert_counts
+from earshot.streaming.events import decode_events, publish_replay
+from earshot.streaming.store import COUNT_SCHEMA, Compaction, read_store, repair_counts, seed_store, upsert_counts
 
 
 def rows_of(spark, counts):
@@ -117,3 +117,20 @@ def test_publishing_goes_on_where_it_stopped(spark, scratch):
     assert publish_replay(plays, topic, progress, step=10) == 2
     assert publish_replay(plays, topic, progress, step=10) == 0
     assert sorted(r.replay_pos for r in spark.read.parquet(topic).collect()) == list(range(1, 26))
+
+
+def test_missed_plays_are_reported_once_and_repaired(spark, scratch):
+    whole = {("w1", "a"): 5, ("w1", None): 3, ("w2", "a"): 2, ("w2", "b"): 1}
+    store = f"{scratch}/store"
+    upsert_counts(rows_of(spark, {("w1", "a"): 5, ("w1", None): 1, ("w2", "b"): 1}), store, 4)
+    repair = lambda: {(r.window_start, r.track_key, r.live_plays, r.true_plays) for r in repair_counts(rows_of(spark, whole), store).collect()}
+    assert repair() == {("w1", None, 1, 3), ("w2", "a", 0, 2)}
+    assert content(spark, store) == whole
+    assert repair() == set()
+
+
+def test_numbers_that_json_lacks_make_a_value_invalid(spark):
+    # Made-up message values.
+    values = ['{"user_id":"a","x":NaN}', '{"user_id":"a","x":-Infinity}', '{"user_id":"a","x":1e5}', '{"user_id":12.50}']
+    rows = spark.createDataFrame([(i, v.encode()) for i, v in enumerate(values)], "offset bigint, value binary")
+    assert [r.user_id for r in decode_events(rows).orderBy("offset").collect()] == [None, None, "a", "12.5"]
