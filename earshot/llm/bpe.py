@@ -4,7 +4,9 @@ A word is merged with a segment tree over its adjacent pairs.  A leaf holds the
 pair's merge and the pair's place, an inner node the lower of its children, so that the root is
 the leftmost pair of lowest rank.  A merge changes three leaves and their ancestors; it is over
 when no pair is left that merges.  The trees of many words are the rows of one array and go
-through their merges together; a word that was met before in a task is looked up.
+through their merges together; where few words are as long as each other, each goes alone, so
+that time grows with a word's letters times their logarithm.  A word that was met before in a
+task is looked up.
 
 Vocabularies are files of the ``tokenizers`` library with word ends marked by a suffix.  The
 library's own parts normalise the text and, outside the common alphabets, split it.
@@ -14,6 +16,7 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +31,8 @@ from earshot.llm.words import text_parts
 NONE = np.int64(1) << 62
 KNOWN_WORDS = 150_000
 WORDS_AT_ONCE = 1 << 14
+#: From this many words on, a step for all of them costs less than a step for each.
+WORTH_A_STEP = 24
 #: Below this character, releases of Unicode agree on what is a letter, a number or a blank.
 COMMON = re.compile("[^\0-ӿ]")
 
@@ -59,6 +64,7 @@ class Encoder:
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["model"]["merges"]]
         pairs = np.array([vocab[a] << 32 | vocab[b] for a, b in merges])
         self.merged = np.array([vocab[a + b] for a, b in merges])
+        self.rank = dict(zip(pairs.tolist(), range(len(pairs))))
         self.by_pair = np.argsort(pairs)
         self.pairs = pairs[self.by_pair]
         self.known = dict(self.special)
@@ -76,12 +82,61 @@ class Encoder:
         out = [b""] * len(words)
         for d in np.unique(depth).tolist():
             all_of = np.flatnonzero(depth == d)
+            if len(all_of) < WORTH_A_STEP:
+                for i in all_of.tolist():
+                    out[i] = self._merge_alone(words[i], d)
+                continue
             for at in range(0, len(all_of), WORDS_AT_ONCE):
                 of = all_of[at : at + WORDS_AT_ONCE]
                 for i, ids in zip(of.tolist(), self._merge([words[i] for i in of], length[of], d)):
                     out[i] = ids
         return out
 
+    def _merge_alone(self, word: bytes, depth: int) -> bytes:
+        """Token ids of one word; its tree has ``depth`` levels above the leaves."""
+        n, size, none = len(word), 1 << depth, int(NONE)
+        data = np.frombuffer(word, np.uint8)
+        symbols = self.inner[data]
+        symbols[-1] = self.last[data[-1]]
+        nodes = np.full(2 * size, NONE)
+        nodes[size : size + n - 1] = self._key(symbols[:-1], symbols[1:], np.arange(n - 1), size)
+        for d in range(depth - 1, -1, -1):
+            level = nodes[2 << d : 4 << d]
+            nodes[1 << d : 2 << d] = np.minimum(level[::2], level[1::2])
+        tree, ids = array("q", nodes.tobytes()), array("q", symbols.tobytes())
+        # Neighbours of each symbol; n and -1 stand for "nothing on that side".
+        right, left = array("q", range(1, n + 2)), array("q", range(-1, n))
+        rank, merged = self.rank, self.merged.tolist()
+        while (root := tree[1]) < none:
+            a = root & size - 1
+            b, before = right[a], left[a]
+            after = right[b]
+            fresh = ids[a] = merged[root >> depth]
+            ids[b] = -1
+            right[a], left[after] = after, a
+            # The merged pair's own leaf, the lowest, comes last: until then the others' changes end where its path begins.
+            changes = []
+            if before >= 0:
+                leads = rank.get(ids[before] << 32 | fresh)
+                changes.append((before, none if leads is None else leads << depth | before))
+            if after < n:
+                changes.append((b, none))
+            follows = rank.get(fresh << 32 | ids[after]) if after < n else None
+            changes.append((a, none if follows is None else follows << depth | a))
+            for place, key in changes:
+                node = size + place
+                tree[node] = key
+                while node > 1:
+                    other = tree[node ^ 1]
+                    if other < key:
+                        key = other
+                    node >>= 1
+                    if tree[node] == key:
+                        break
+                    tree[node] = key
+        found = np.frombuffer(ids, np.int64)
+        return found[found >= 0].astype("<u4").tobytes()
+
     def _merge(self, words: list[bytes], length: np.ndarray, depth: int) -> list[bytes]:
         n, size = len(words), 1 << depth
         # One more place than symbols, for "nothing on that side".

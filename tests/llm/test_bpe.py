@@ -25,6 +25,15 @@ def vocabulary():
     return os.path.join(folder, "word_bpe_49k.json")
 
 
+def test_long_words(spark, vocabulary):
+    rng = random.Random(5)
+    texts = ["".join(rng.choices(letters, k=100_000)) for letters in ("etaoinshrdlu", "ab", "é中a")] + ["a" * 100_000]
+    docs = spark.createDataFrame([(i, t) for t in texts for i in (1, 1)], "doc_id bigint, text string")
+    library = Tokenizer.from_file(vocabulary)
+    want = [np.array(library.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts for _ in range(2)]
+    assert sorted(bytes(r.ids) for r in encode(docs, vocabulary).collect()) == sorted(want)
+
+
 def test_same_as_the_library(spark, vocabulary):
     rng = random.Random(3)
     texts = ODD + ["".join(map(chr, (rng.randrange(0x3000) for _ in range(80)))) for _ in range(200)]
