@@ -19,9 +19,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earshot.plans import catalog, charts, cohort, live, log, playlists, recommend, refresh
+from earshot.plans import catalog, charts, cohort, listeners, live, log, playlists, recommend, refresh
 
-_MODULES = (log, cohort, catalog, charts, recommend, playlists, live, refresh)
+_MODULES = (log, cohort, catalog, charts, recommend, playlists, live, refresh, listeners)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

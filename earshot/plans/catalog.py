@@ -16,10 +16,11 @@ from earshot.operators import catalog as cat
 from earshot.operators import cohort as co
 from earshot.operators.numbering import number_rows
 from earshot.operators.stats import track_labels as track_labels_op
-from earshot.plans.cohort import draw_cohort
+from earshot.plans.cohort import draw_cohort, write_cohort_files
 from earshot.plans.sql_parts import KEYED_ROWS, not_blank
 from earshot.plans.tables import keyed_rows
 from earshot.sources.files import read_collection, read_json_array, replace_collection as replace, write_json_array
+from earshot.sources.log import KEYED_FIELDS, number_staged_lines, stage_text_files, strict_fields
 from earshot.storage import new_location
 
 log = logging.getLogger(__name__)
@@ -120,8 +121,12 @@ def catalog_of(rows: DataFrame, cutoff: str = co.DEFAULT_CUTOFF) -> DataFrame:
 def cohort_catalog(
     spark: SparkSession, data_dir: str, target: str | None = None, export_target: str | None = None, **cohort_args
 ) -> DataFrame:
-    """The catalog of the drawn cohort's plays, exported and stored at ``target``, replacing both."""
-    rows = draw_cohort(spark, data_dir, **cohort_args)
+    """The catalog of the drawn cohort's written history and live files, exported and stored at ``target``, replacing both."""
+    files = new_location(spark, "cohort-history"), new_location(spark, "cohort-live")
+    write_cohort_files(draw_cohort(spark, data_dir, **cohort_args), *files)
+    # The files are in reading order, so a line's number there ranks it as its place in the log did.
+    history, live = (strict_fields(number_staged_lines(stage_text_files(spark, f)), KEYED_FIELDS) for f in files)
+    rows = history.unionByName(live)
     return publish_catalog(
         catalog_of(rows, cohort_args.get("cutoff", co.DEFAULT_CUTOFF)),
         export_target or new_location(spark, "cohort-catalog-json"),

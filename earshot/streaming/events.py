@@ -43,6 +43,14 @@ def encode_events(plays: DataFrame, sent_at: str | Column | None = None) -> Data
     )
 
 
+def event_fields(value: str) -> Column:
+    """The text fields of a JSON message value as a struct; NULL if it is not valid."""
+    # As the only element of an array, a value with anything behind its object is invalid.
+    text = F.concat(F.lit("["), F.col(value).cast("string"), F.lit("]"))
+    parsed = F.from_json(text, f"array<struct<{MESSAGE_SCHEMA.replace(' STRING', ': STRING')}>>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
+
+
 def decode_events(messages: DataFrame) -> DataFrame:
     """Parse ``value`` into the six text fields; bad JSON gives all NULL.
 
@@ -51,11 +59,7 @@ def decode_events(messages: DataFrame) -> DataFrame:
     ``12.5``).  Other record columns (partition, offset, ...) are kept in front.
     """
     keep = [c for c in messages.columns if c not in ("key", "value")]
-    # As the only element of an array, a value with anything behind its object is invalid.
-    text = F.concat(F.lit("["), F.col("value").cast("string"), F.lit("]"))
-    parsed = F.from_json(text, f"array<struct<{MESSAGE_SCHEMA.replace(' STRING', ': STRING')}>>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    only = F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
-    return messages.select(*keep, only.alias("_m")).select(
+    return messages.select(*keep, event_fields("value").alias("_m")).select(
         *keep, *[F.col(f"_m.{f}").alias(f) for f in MESSAGE_FIELDS]
     )
 

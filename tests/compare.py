@@ -9,7 +9,7 @@ import math
 import duckdb
 from pyspark.sql import DataFrame, Row
 
-LISTENING_TABLES = ("listen_log", "play_messages", "window_store", "playlists", "playlist_changes", "documents")
+LISTENING_TABLES = ("listen_log", "heavy_log", "play_messages", "window_store", "playlists", "playlist_changes", "documents")
 
 
 def _norm(v):

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from earshot.plans import catalog, charts, cohort, live, log, playlists, recommend
+from earshot.plans import catalog, charts, cohort, listeners, live, log, playlists, recommend
 from tests.compare import assert_same
 
 CASES = {
@@ -70,6 +70,8 @@ CASES = {
     "sliding_track_counts": (live.sliding_track_counts, live.SLIDING_TRACK_COUNTS_SQL),
     "batch_leaders": (live.batch_leaders, live.BATCH_LEADERS_SQL),
     "stream_updates": (live.stream_updates, live.STREAM_UPDATES_SQL),
+    "listening_sessions": (listeners.listening_sessions, listeners.LISTENING_SESSIONS_SQL),
+    "erase_listener": (listeners.erase_listener, listeners.ERASE_LISTENER_SQL),
     "live_window_counts": (live.live_window_counts, live.LIVE_WINDOW_COUNTS_SQL),
 }
 
@@ -83,7 +85,7 @@ def test_matches_reference_sql(spark, data_root, folder, name):
 
 
 TIME_SENSITIVE = ["parse_iso", "format_iso", "hour_of_day", "tumbling_track_counts",
-                  "sliding_track_counts", "live_window_counts", "plays_by_hour"]
+                  "sliding_track_counts", "live_window_counts", "plays_by_hour", "listening_sessions"]
 
 
 @pytest.mark.parametrize("name", TIME_SENSITIVE)
