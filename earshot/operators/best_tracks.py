@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,9 +76,9 @@ def _searched(
         for at in range(0, len(batch), STEP_USERS):
             part = batch.slice(at, STEP_USERS)
             users = np.array(part.column("features").to_pylist(), np.float64)
-            heard = [len(h or ()) for h in part.column("heard").to_pylist()]
+            heard = pc.max(pc.list_value_length(part.column("heard"))).as_py() or 0
             # Among n more tracks than were heard, n are new.
-            width = pool if n is None else min(pool, n + max(heard))
+            width = pool if n is None else min(pool, n + heard)
             before = part.column("best").to_pylist()
             best = np.full((len(part), width), NO_TRACK)
             for row, keys in enumerate(before):
@@ -96,16 +97,21 @@ def _searched(
 
 
 def _unheard(batches: Iterator[pa.RecordBatch], n: int | None) -> Iterator[pa.RecordBatch]:
-    kind = pa.list_(pa.struct([("track_idx", pa.int32()), ("rating", pa.float32())]))
+    """Each user's list, built as arrays for a few users at a time: the lists of a batch can hold millions of tracks."""
     for batch in batches:
-        found = []
-        for best, heard in zip(batch.column("best").to_pylist(), batch.column("heard").to_pylist()):
-            keys = np.frombuffer(best or b"", np.int64)
-            tracks, scores = _entries(keys[keys > NO_TRACK])
-            new = ~np.isin(tracks, heard or [])
-            found.append([{"track_idx": t, "rating": s} for t, s in zip(tracks[new][:n].tolist(), scores[new][:n].tolist())])
-        columns = [batch.column("user_idx"), pa.array(found, kind), batch.column("scored")]
-        yield pa.record_batch(columns, ["user_idx", "recommendations", "scored"])
+        for at in range(0, len(batch), STEP_USERS):
+            part = batch.slice(at, STEP_USERS)
+            found = []
+            for best, heard in zip(part.column("best").to_pylist(), part.column("heard")):
+                keys = np.frombuffer(best or b"", np.int64)
+                tracks, scores = _entries(keys[keys > NO_TRACK])
+                new = np.flatnonzero(~np.isin(tracks, heard.values if heard.is_valid else []))[:n]
+                found.append((tracks[new], scores[new]))
+            tracks, scores = (np.concatenate(parts) for parts in zip(*found))
+            ends = np.cumsum([0, *(len(t) for t, _ in found)], dtype=np.int32)
+            entries = pa.StructArray.from_arrays([pa.array(tracks), pa.array(scores)], ["track_idx", "rating"])
+            columns = [part.column("user_idx"), pa.ListArray.from_arrays(pa.array(ends), entries), part.column("scored")]
+            yield pa.record_batch(columns, ["user_idx", "recommendations", "scored"])
 
 
 def _blocks(tracks: DataFrame, size: int) -> Iterator[tuple[tuple[np.ndarray, np.ndarray, np.ndarray], float]]:
@@ -142,11 +148,11 @@ def best_tracks(
     checkpoint_root(users.sparkSession)
     state = users.select("user_idx", "features", "heard", F.lit(None).cast("binary").alias("best"), F.lit(0).cast("bigint").alias("scored"))
     for block, following in _blocks(tracks, block_tracks):
-        state = state.select("user_idx", "features", "heard", "best", "scored").mapInArrow(
-            lambda batches, b=block, f=following: _searched(batches, b, f, pool, n), STATE
-        )
-        if following >= 0:
-            state = state.checkpoint()
-            if state.where("open").isEmpty():
-                break
+        state = state.select("user_idx", "features", "heard", "best", "scored")
+        if following < 0:
+            # Lists are finished where they are found, so that they leave the task only once.
+            return state.mapInArrow(lambda batches, b=block, f=following: _unheard(_searched(batches, b, f, pool, n), n), FOUND)
+        state = state.mapInArrow(lambda batches, b=block, f=following: _searched(batches, b, f, pool, n), STATE).checkpoint()
+        if state.where("open").isEmpty():
+            break
     return state.mapInArrow(lambda batches: _unheard(batches, n), FOUND)

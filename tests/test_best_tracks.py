@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from earshot.operators import recommend as rec
-from earshot.operators.best_tracks import best_tracks
+from earshot.operators.best_tracks import _keys, _unheard, best_tracks
 from earshot.plans import recommend as plan
 from earshot.plans.recommend import ratings_of
 from earshot.plans.tables import history
@@ -40,6 +43,28 @@ def test_same_tracks_as_a_comparison_of_all(spark, block, pool, n):
         assert sum(r.scored for r in found.values()) < 0.95 * len(users) * len(tracks)
 
 
+def test_memory_does_not_grow_with_the_users_of_a_batch():
+    n_users, pool = 2_000, 1_000
+    tracks = np.arange(pool)
+    best = _keys(np.linspace(1, 0, pool), tracks).tobytes()
+    heard = [None if i % 2 else [0, 2, i] for i in range(n_users)]
+    columns = [pa.array(range(n_users), pa.int32()), pa.array([best] * n_users, pa.binary()), pa.array(heard, pa.list_(pa.int32())),
+               pa.array([pool] * n_users, pa.int64())]
+    batch = pa.record_batch(columns, ["user_idx", "best", "heard", "scored"])
+    users = 0
+    tracemalloc.start()
+    try:
+        for part in _unheard(iter([batch]), None):
+            for user, found in zip(part.column("user_idx").to_pylist(), part.column("recommendations")):
+                assert np.array_equal(found.values.field("track_idx"), np.setdiff1d(tracks, heard[user] or []))
+                users += 1
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert users == n_users
+    assert most < 32e6
+
+
 def test_same_pools_as_the_models_own_search(spark, data_root):
     ratings, _ = ratings_of(history(spark, f"{data_root}/sf0.01"))
     model = rec.train_als(ratings)
